@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-ONE_MINUTE = F.expr("INTERVAL 1 MINUTE")
 
 # Weekday labels, Sunday first: dayofweek() numbers them 1 to 7 in this order.
 DAY_LABELS = ["SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT"]
@@ -21,6 +20,10 @@ DAY_LABELS = ["SUN", "MON", "TUE", "WED", "THU", "FRI", "SAT"]
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?\z"
 
 
+def one_minute() -> Column:
+    return F.expr("INTERVAL 1 MINUTE")
+
+
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -43,7 +46,7 @@ def minute_after(ts) -> Column:
 
     Not a ceiling: 10:02:00 gives 10:03:00.
     """
-    return minute_floor(ts) + ONE_MINUTE
+    return minute_floor(ts) + one_minute()
 
 
 def add_minutes(ts, n: int = 1) -> Column:
@@ -62,7 +65,7 @@ def minute_grid(start, end) -> Column:
     """
     lo = minute_floor(start)
     hi = minute_after(end)
-    return F.when(hi >= lo, F.sequence(lo, hi, ONE_MINUTE)).otherwise(
+    return F.when(hi >= lo, F.sequence(lo, hi, one_minute())).otherwise(
         F.array().cast("array<timestamp_ntz>"))
 
 

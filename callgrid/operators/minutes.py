@@ -20,7 +20,10 @@ from callgrid.functions.timegrid import (
 )
 from callgrid.operators.ranking import top_k, top_k_per_group
 
-BY_LOAD = (F.col("n_calls").desc(), F.col("minute_ts").asc())
+
+def by_load() -> tuple:
+    """Most grids first, ties by the earlier minute."""
+    return (F.col("n_calls").desc(), F.col("minute_ts").asc())
 
 
 def expand_minutes(df: DataFrame, *keep: str, start: str = "start_time",
@@ -39,7 +42,7 @@ def minute_histogram(df: DataFrame, *group: str, start: str = "start_time",
 def busiest_minutes(df: DataFrame, k: int = 10, start: str = "start_time",
                     end: str = "end_time") -> DataFrame:
     """The ``k`` minutes held by most grids, ties broken by the earlier minute."""
-    return top_k(minute_histogram(df, start=start, end=end), k, *BY_LOAD)
+    return top_k(minute_histogram(df, start=start, end=end), k, *by_load())
 
 
 def busiest_minutes_per_group(df: DataFrame, group: str, k: int = 10,
@@ -47,7 +50,7 @@ def busiest_minutes_per_group(df: DataFrame, group: str, k: int = 10,
     """Per value of ``group`` (null a group of its own), its ``k`` busiest minutes
     ranked 1..k: ``group, rank, minute_ts, n_calls``."""
     hist = minute_histogram(df, group, start=start, end=end)
-    ranked = top_k_per_group(hist, [group], BY_LOAD, k)
+    ranked = top_k_per_group(hist, [group], by_load(), k)
     return ranked.select(group, "rank", "minute_ts", "n_calls")
 
 

@@ -66,7 +66,7 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
     finally:
         spans.unpersist()
 
-    busiest = spark.read.parquet(outputs["busiest_minutes"]).orderBy(*minutes.BY_LOAD)
+    busiest = spark.read.parquet(outputs["busiest_minutes"]).orderBy(*minutes.by_load())
     return TextCallReport(n_lines=n_lines, preview=preview, busiest=busiest, outputs=outputs)
 
 
