@@ -63,22 +63,29 @@ def end_text(text) -> Column:
     return field(text, 2)
 
 
-def bad_reason(text) -> Column:
+def bad_reason(text, first=None, second=None) -> Column:
     """Why a non-header line is not a call, or null when it is one.
 
-    ``text`` must already be stripped of its trailing carriage return.
+    ``text`` must already be stripped of its trailing carriage return;
+    ``first`` and ``second`` may name its first two fields when they are
+    already split out.
     """
     text = _col(text)
+    first = start_text(text) if first is None else _col(first)
+    second = end_text(text) if second is None else _col(second)
     return (F.when(is_blank(text), F.lit(REASON_BLANK))
             .when(~text.contains(","), F.lit(REASON_TOO_FEW_FIELDS))
-            .when(parse_time(start_text(text)).isNull(), F.lit(REASON_BAD_START))
-            .when(parse_time(end_text(text)).isNull(), F.lit(REASON_BAD_END)))
+            .when(parse_time(first).isNull(), F.lit(REASON_BAD_START))
+            .when(parse_time(second).isNull(), F.lit(REASON_BAD_END)))
 
 
-def line_kind(text) -> Column:
-    """``header``, ``blank``, ``call`` or ``bad`` for a stripped line."""
+def line_kind(text, reason=None) -> Column:
+    """``header``, ``blank``, ``call`` or ``bad`` for a stripped line.
+
+    ``reason`` may name the line's ``bad_reason`` when already computed.
+    """
     text = _col(text)
-    reason = bad_reason(text)
+    reason = bad_reason(text) if reason is None else _col(reason)
     return (F.when(is_header(text), F.lit(KIND_HEADER))
             .when(reason.isNull(), F.lit(KIND_CALL))
             .when(reason == REASON_BLANK, F.lit(KIND_BLANK))

@@ -41,3 +41,18 @@ def partition_summary(df: DataFrame, key: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.min(key).alias("min_key"), F.max(key).alias("max_key"),
                  F.count_distinct(key).alias("n_keys")))
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin the rows over at least ``min_partitions`` tasks.
+
+    For inputs whose scan yields fewer tasks than there are cores (a file
+    with a single row group, one gzip file) and whose rows are expensive to
+    process.  Defaults to the session's default parallelism; an input that
+    already has that many partitions is returned unchanged, so on a cluster
+    reading many splits this adds no shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

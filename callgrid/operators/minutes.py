@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, functions as F
 
 from callgrid.functions.timegrid import (
     grid_size,
-    minute_grid,
+    minute_after,
+    minute_floor,
+    one_minute,
     weekday_label,
     weekday_number,
 )
@@ -28,8 +30,15 @@ def by_load() -> tuple:
 
 def expand_minutes(df: DataFrame, *keep: str, start: str = "start_time",
                    end: str = "end_time", out: str = "minute_ts") -> DataFrame:
-    """One row per input row and minute of its grid; empty grids give no row."""
-    return df.select(*keep, F.explode(minute_grid(start, end)).alias(out))
+    """One row per input row and minute of its grid; empty grids give no row.
+
+    The grid's first and last minutes are projected first, so the generator
+    reads them instead of recomputing them.
+    """
+    bounds = df.select(*keep, minute_floor(start).alias("_lo"), minute_after(end).alias("_hi"))
+    grid = F.when(F.col("_hi") >= F.col("_lo"),
+                  F.sequence(F.col("_lo"), F.col("_hi"), one_minute()))
+    return bounds.select(*keep, F.explode(grid).alias(out))
 
 
 def minute_histogram(df: DataFrame, *group: str, start: str = "start_time",

@@ -17,7 +17,6 @@ from callgrid.operators import minutes
 from callgrid.plans import calls
 from callgrid.session import fresh_dir
 from callgrid.sources import exports, files
-from callgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -75,14 +74,14 @@ def text_call_reports(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Outputs go to a new folder under the session's checkpoint root.
     """
-    report = run_text_call_reports(read_table(spark, table_dir, "call_lines"),
+    report = run_text_call_reports(calls.call_lines(spark, table_dir),
                                    fresh_dir(spark, "text-call-reports"))
     return report.busiest
 
 
 def validate_call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantine of non-call export lines, written to its own output."""
-    lines = read_table(spark, table_dir, "call_lines")
+    lines = calls.call_lines(spark, table_dir)
     return write_quarantine(lines, fresh_dir(spark, "call-quarantine"))
 
 

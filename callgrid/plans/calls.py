@@ -19,8 +19,6 @@ from callgrid.functions.lines import (
     KIND_CALL,
     KIND_HEADER,
     export_file_date,
-    line_kind,
-    start_text,
     strip_cr,
 )
 from callgrid.functions.timegrid import (
@@ -32,7 +30,7 @@ from callgrid.functions.timegrid import (
     weekday_label,
     weekday_number,
 )
-from callgrid.operators import heavy_hitters, minutes
+from callgrid.operators import heavy_hitters, layout, minutes
 from callgrid.operators.ranking import top_k
 from callgrid.sources import exports
 from callgrid.sources.tables import read_table
@@ -40,18 +38,25 @@ from callgrid.sources.tables import read_table
 INCOMING = "IN"
 
 
-def _lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    return read_table(spark, table_dir, "call_lines")
+def call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The stored export lines, spread over the cores when the scan is narrow.
+
+    Parsing a line costs far more than reading it, so a table stored in few
+    row groups is spread before parsing.
+    """
+    return layout.spread(read_table(spark, table_dir, "call_lines"))
+
 
 
 def _spans(spark: SparkSession, table_dir: str) -> DataFrame:
-    return exports.call_spans(_lines(spark, table_dir))
+    return exports.call_spans(call_lines(spark, table_dir))
 
 
 def _records(spark: SparkSession, table_dir: str) -> DataFrame:
     """CSV records with both times present: the input of the record reports."""
-    records = exports.csv_records(_lines(spark, table_dir))
-    return records.where(F.col("start_time").isNotNull() & F.col("end_time").isNotNull())
+    records = exports.csv_records(call_lines(spark, table_dir))
+    both = F.col("start_time").isNotNull() & F.col("end_time").isNotNull()
+    return exports.keep_rows(records, both, *records.columns)
 
 
 def _incoming(records: DataFrame) -> DataFrame:
@@ -63,7 +68,7 @@ def _incoming(records: DataFrame) -> DataFrame:
 
 def drop_header_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every export line except headers, wherever in a file they occur."""
-    return exports.drop_headers(_lines(spark, table_dir))
+    return exports.drop_headers(call_lines(spark, table_dir))
 
 
 def parse_call_spans(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,7 +78,7 @@ def parse_call_spans(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Non-header lines that are not calls, with the first failed test."""
-    return exports.quarantine(_lines(spark, table_dir))
+    return exports.quarantine(call_lines(spark, table_dir))
 
 
 def call_file_audit(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -81,12 +86,10 @@ def call_file_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
     ``n_headers + n_blank + n_bad + n_calls = n_lines`` for every file.
     """
-    lines = _lines(spark, table_dir)
-    text = strip_cr("line")
-    typed = lines.select(
-        "file_name", "landed_at",
-        line_kind(text).alias("kind"),
-        F.to_date(parse_time(start_text(text))).alias("start_date"),
+    classified = exports.classify(call_lines(spark, table_dir), "landed_at")
+    typed = classified.select(
+        "file_name", "landed_at", "kind",
+        F.to_date(parse_time("_f1")).alias("start_date"),
         export_file_date("file_name").alias("file_date"),
     )
 
@@ -113,7 +116,7 @@ def duplicate_call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     A partial aggregate per task collapses the copies before the shuffle, so
     a line repeated very many times costs one row per task.
     """
-    spans = exports.call_spans(_lines(spark, table_dir).withColumn("text", strip_cr("line")),
+    spans = exports.call_spans(call_lines(spark, table_dir).withColumn("text", strip_cr("line")),
                                "text")
     groups = spans.groupBy("file_name", F.col("text").alias("line")).agg(
         F.count(F.lit(1)).alias("n_copies"), F.min("line_no").alias("first_line_no"))
@@ -265,5 +268,5 @@ def incoming_calls(records: DataFrame) -> DataFrame:
 
 def incoming_calls_preview(spark: SparkSession, table_dir: str, n: int = 20) -> DataFrame:
     """Any ``n`` incoming call records; no order is requested."""
-    records = exports.csv_records(_lines(spark, table_dir))
+    records = exports.csv_records(call_lines(spark, table_dir))
     return incoming_calls(records).limit(n)

@@ -42,13 +42,33 @@ def drop_headers(lines: DataFrame) -> DataFrame:
 
 def classify(lines: DataFrame, *keep: str) -> DataFrame:
     """Each line with its stripped ``text``, ``kind`` and bad ``reason``."""
-    text = strip_cr("line")
-    with_text = lines.select("file_name", "line_no", *keep, text.alias("text"))
-    return with_text.select(
-        "*",
-        line_kind("text").alias("kind"),
-        F.when(~is_header("text"), bad_reason("text")).alias("reason"),
-    )
+    fields = _fields(lines, *keep)
+    reason = F.when(~is_header("_text"), bad_reason("_text", "_f1", "_f2"))
+    typed = fields.select("file_name", "line_no", *keep, F.col("_text").alias("text"),
+                          "_f1", reason.alias("reason"))
+    return typed.select("*", line_kind("text", "reason").alias("kind"))
+
+
+def keep_rows(df: DataFrame, condition, *columns) -> DataFrame:
+    """Rows of ``df`` meeting ``condition``, as ``columns``.
+
+    A plain ``where`` over computed columns is pushed below the projection
+    that computes them, with the expressions copied into it, so an expensive
+    parse would run once in the filter and again in the projection (and
+    before any repartition).  Emitting zero or one row per input row from a
+    generator keeps the condition where it is written.
+    """
+    return df.select(F.inline(F.when(condition, F.array(F.struct(*columns)))))
+
+
+def _fields(lines: DataFrame, *keep: str) -> DataFrame:
+    """Stripped text and its first two fields, each computed once per line.
+
+    Separate projections keep Catalyst from inlining the stripped text into
+    every test that reads it.
+    """
+    text = lines.select("file_name", "line_no", *keep, strip_cr("line").alias("_text"))
+    return text.select("*", start_text("_text").alias("_f1"), end_text("_text").alias("_f2"))
 
 
 def call_spans(lines: DataFrame, *keep: str) -> DataFrame:
@@ -58,16 +78,12 @@ def call_spans(lines: DataFrame, *keep: str) -> DataFrame:
     are valid times; reversed and zero-length spans stay, every other line
     gives no row.  ``keep`` names further input columns to carry along.
     """
-    text = strip_cr("line")
-    spans = lines.select(
-        "file_name", "line_no", *keep,
-        text.alias("_text"),
-        parse_time(start_text(text)).alias("start_time"),
-        parse_time(end_text(text)).alias("end_time"),
-    )
-    return (spans.where(~is_header("_text") & F.col("start_time").isNotNull()
-                        & F.col("end_time").isNotNull())
-            .drop("_text"))
+    spans = _fields(lines, *keep).select(
+        "file_name", "line_no", *keep, "_text",
+        parse_time("_f1").alias("start_time"), parse_time("_f2").alias("end_time"))
+    is_call = (~is_header("_text") & F.col("start_time").isNotNull()
+               & F.col("end_time").isNotNull())
+    return keep_rows(spans, is_call, "file_name", "line_no", *keep, "start_time", "end_time")
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
@@ -77,10 +93,11 @@ def quarantine(lines: DataFrame) -> DataFrame:
     carriage return) and ``reason``: ``blank``, ``too_few_fields``,
     ``bad_start`` or ``bad_end``.
     """
-    text = strip_cr("line")
-    checked = lines.select("file_name", "line_no", text.alias("line"))
-    checked = checked.where(~is_header("line")).select("*", bad_reason("line").alias("reason"))
-    return checked.where(F.col("reason").isNotNull())
+    checked = _fields(lines).select(
+        "file_name", "line_no", "_text",
+        F.when(~is_header("_text"), bad_reason("_text", "_f1", "_f2")).alias("reason"))
+    return keep_rows(checked, F.col("reason").isNotNull(),
+                     "file_name", "line_no", F.col("_text").alias("line"), "reason")
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
