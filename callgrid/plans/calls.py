@@ -258,8 +258,8 @@ def approx_distinct_sources_per_date(spark: SparkSession, table_dir: str,
 def incoming_calls(records: DataFrame) -> DataFrame:
     """Incoming records: source, direction and the start time twice.
 
-    The start time is selected twice and the end time never, as the original
-    report did; the second copy is named ``start_time_2``.  Records with a
+    The start time is selected twice and the end time never, as this report
+    has always listed it; the second copy is named ``start_time_2``.  Records with a
     null start time still qualify.
     """
     return _incoming(records).select(

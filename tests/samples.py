@@ -1,7 +1,6 @@
 """Small sample tables in the stored layout, written to a folder for a test.
 
-The rows are the worked examples of the original call-report and notes
-programs: a nine-call export sample, four subscribers with their places, a
+Small worked examples: a nine-call export sample, four subscribers with their places, a
 five-kind menu with a ten-taco order, seven listings over four postal codes,
 and three people.  Everything here is made up for the tests.
 """

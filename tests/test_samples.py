@@ -1,4 +1,4 @@
-"""Worked examples of the original programs, run through the named queries."""
+"""Small worked examples run through the named queries."""
 
 from __future__ import annotations
 
