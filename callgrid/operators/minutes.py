@@ -117,3 +117,19 @@ def calls_and_minutes_per_group(df: DataFrame, group: str, start: str = "start_t
         F.count(F.lit(1)).alias("n_calls"),
         F.sum(grid_size(start, end)).cast("bigint").alias("n_grid_minutes"),
     )
+
+
+def concurrency_histogram(df: DataFrame, start: str = "start_time",
+                          end: str = "end_time") -> DataFrame:
+    """Calls in progress per minute: ``minute_ts, n_calls``.
+
+    A call is in progress from its start's minute to its end's minute, both
+    included, so unlike the grid there is no extra minute after the end;
+    reversed spans count nowhere.  Comparing the two shows how much the grid
+    widens the per-minute load.
+    """
+    bounds = df.select(minute_floor(start).alias("_lo"), minute_floor(end).alias("_hi"))
+    minutes_held = F.when(F.col("_hi") >= F.col("_lo"),
+                          F.sequence(F.col("_lo"), F.col("_hi"), one_minute()))
+    expanded = bounds.select(F.explode(minutes_held).alias("minute_ts"))
+    return expanded.groupBy("minute_ts").agg(F.count(F.lit(1)).alias("n_calls"))

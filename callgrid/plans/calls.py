@@ -195,6 +195,11 @@ def minute_load_by_weekday_hour(spark: SparkSession, table_dir: str) -> DataFram
     return minutes.minute_load_by_weekday_hour(_spans(spark, table_dir))
 
 
+def concurrent_calls_per_minute(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Calls in progress in each minute, from the start's minute to the end's."""
+    return minutes.concurrency_histogram(_spans(spark, table_dir))
+
+
 def busiest_minute_per_date(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per calendar date, the minute held by the most grids that day."""
     return minutes.busiest_minute_per_date(minute_call_histogram(spark, table_dir))
