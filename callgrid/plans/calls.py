@@ -48,8 +48,8 @@ def call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 
-def _spans(spark: SparkSession, table_dir: str) -> DataFrame:
-    return exports.call_spans(call_lines(spark, table_dir))
+def _spans(spark: SparkSession, table_dir: str, *keep: str) -> DataFrame:
+    return exports.call_spans(call_lines(spark, table_dir), *keep)
 
 
 def _records(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -132,6 +132,20 @@ def late_call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
                        F.datediff("file_date", start_date).alias("days_late"))
 
 
+def late_lines_per_landing_day(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Late call lines per day their file landed and number of days late.
+
+    Shows how long a daily report must wait before a day's calls are
+    complete: ``landed_date, days_late, n_lines``.
+    """
+    spans = exports.with_file_date(_spans(spark, table_dir, "landed_at"))
+    start_date = F.to_date("start_time")
+    late = spans.where(start_date < F.col("file_date"))
+    return late.groupBy(F.to_date("landed_at").alias("landed_date"),
+                        F.datediff("file_date", start_date).alias("days_late")).agg(
+        F.count(F.lit(1)).alias("n_lines"))
+
+
 # --- per call --------------------------------------------------------------
 
 def call_minute_bounds(spark: SparkSession, table_dir: str) -> DataFrame:
