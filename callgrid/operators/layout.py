@@ -43,16 +43,18 @@ def partition_summary(df: DataFrame, key: str) -> DataFrame:
                  F.count_distinct(key).alias("n_keys")))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin the rows over at least ``min_partitions`` tasks.
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
+    """Spread the rows over at least ``min_partitions`` tasks.
 
     For inputs whose scan yields fewer tasks than there are cores (a file
     with a single row group, one gzip file) and whose rows are expensive to
     process.  Defaults to the session's default parallelism; an input that
     already has that many partitions is returned unchanged, so on a cluster
-    reading many splits this adds no shuffle.
+    reading many splits this adds no shuffle.  With ``keys`` (best a unique
+    key) rows are hashed on them, which is deterministic on retry without the
+    local sort a round-robin spread needs; without keys rows go round-robin.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -42,9 +42,10 @@ def call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """The stored export lines, spread over the cores when the scan is narrow.
 
     Parsing a line costs far more than reading it, so a table stored in few
-    row groups is spread before parsing.
+    row groups is spread before parsing, hashed on its unique key
+    (``file_name``, ``line_no``).
     """
-    return layout.spread(read_table(spark, table_dir, "call_lines"))
+    return layout.spread(read_table(spark, table_dir, "call_lines"), "file_name", "line_no")
 
 
 
