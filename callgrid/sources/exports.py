@@ -109,11 +109,12 @@ def csv_records(lines: DataFrame) -> DataFrame:
     are strictly parsed.  Blank means only characters up to U+0020, as the
     CSV reader trims.
     """
-    text = strip_cr("line")
-    kept = lines.where((F.col("line_no") != 1) & ~text.rlike(r"^[\x00-\x20]*\z"))
-    parsed = kept.select(F.from_csv(text, CALL_CSV_SCAN_SCHEMA.simpleString(),
-                                    CALL_CSV_OPTIONS).alias("r"))
-    return type_call_fields(parsed.select("r.*"))
+    text = lines.select("line_no", strip_cr("line").alias("_text"))
+    parsed = text.select("line_no", "_text", F.from_csv(
+        "_text", CALL_CSV_SCAN_SCHEMA.simpleString(), CALL_CSV_OPTIONS).alias("r"))
+    is_record = (F.col("line_no") != 1) & ~F.col("_text").rlike(r"^[\x00-\x20]*\z")
+    records = keep_rows(parsed, is_record, "r").select("r.*")
+    return type_call_fields(records)
 
 
 def with_file_date(df: DataFrame) -> DataFrame:
