@@ -11,9 +11,9 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession, functions as F
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from callgrid.operators import minutes
+from callgrid.operators import minutes, ranking
 from callgrid.plans import calls
 from callgrid.session import fresh_dir
 from callgrid.sources import exports, files
@@ -57,7 +57,7 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
 
     spans = exports.call_spans(lines).persist()
     try:
-        preview = spans.limit(10).collect()
+        preview = ranking.preview(spans, 10).collect()
         for row in preview:
             log.info("span %s", row)
         minutes.busiest_minutes(spans, k).write.parquet(outputs["busiest_minutes"])
@@ -104,12 +104,7 @@ def run_csv_incoming_calls(spark: SparkSession, path, preview_rows: int = 20) ->
     n_records = records.count()
     log.info("CSV records: %d", n_records)
     incoming = calls.incoming_calls(records)
-    preview = incoming.limit(preview_rows).collect()
+    preview = ranking.preview(incoming, preview_rows).collect()
     for row in preview:
         log.info("incoming %s", row)
     return CsvIncomingReport(n_records=n_records, preview=preview, incoming=incoming)
-
-
-def count_records(df: DataFrame, name: str) -> DataFrame:
-    """One row holding the row count of ``df`` under ``name``."""
-    return df.agg(F.count(F.lit(1)).alias(name))

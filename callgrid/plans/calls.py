@@ -31,7 +31,7 @@ from callgrid.functions.timegrid import (
     weekday_number,
 )
 from callgrid.operators import heavy_hitters, layout, minutes
-from callgrid.operators.ranking import top_k
+from callgrid.operators.ranking import preview, top_k
 from callgrid.sources import exports
 from callgrid.sources.tables import read_table
 
@@ -289,4 +289,4 @@ def incoming_calls(records: DataFrame) -> DataFrame:
 def incoming_calls_preview(spark: SparkSession, table_dir: str, n: int = 20) -> DataFrame:
     """Any ``n`` incoming call records; no order is requested."""
     records = exports.csv_records(call_lines(spark, table_dir))
-    return incoming_calls(records).limit(n)
+    return preview(incoming_calls(records), n)
