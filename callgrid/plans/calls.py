@@ -48,7 +48,6 @@ def call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     return layout.spread(read_table(spark, table_dir, "call_lines"), "file_name", "line_no")
 
 
-
 def _spans(spark: SparkSession, table_dir: str, *keep: str) -> DataFrame:
     return exports.call_spans(call_lines(spark, table_dir), *keep)
 
