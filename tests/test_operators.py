@@ -135,3 +135,23 @@ def test_no_python_in_plan(spark, sf001, query):
 def test_scan_prunes_columns(spark, sf001):
     plan = calls.busiest_minutes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "landed_at" not in plan
+
+
+def test_incoming_preview_is_a_sub_multiset(spark, sf001):
+    preview = Counter(map(tuple, calls.incoming_calls_preview(spark, sf001).collect()))
+    records = calls.incoming_calls(calls.exports.csv_records(calls.call_lines(spark, sf001)))
+    everything = Counter(map(tuple, records.collect()))
+    assert sum(preview.values()) == 20
+    assert not preview - everything
+
+
+def test_approx_distinct_sources_within_five_percent(spark, sf001):
+    records = calls._records(spark, sf001)
+    exact = {r.call_date: r.n for r in records.where("source IS NOT NULL").groupBy(
+        F.to_date("start_time").alias("call_date")).agg(
+        F.countDistinct("source").alias("n")).collect()}
+    got = {r.call_date: r.n_sources_est
+           for r in calls.approx_distinct_sources_per_date(spark, sf001).collect()}
+    assert set(got) == set(exact)
+    for day, n in exact.items():
+        assert abs(got[day] - n) <= 0.05 * n
