@@ -89,3 +89,8 @@ def weekday_label(n) -> Column:
     """Three-letter upper-case label of a weekday number 1-7, else null."""
     labels = F.array(*[F.lit(x) for x in DAY_LABELS])
     return F.try_element_at(labels, _col(n))
+
+
+def duration_seconds(start, end) -> Column:
+    """Wall-clock seconds from ``start`` to ``end`` (negative when reversed)."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end)) / F.lit(1_000_000.0)

@@ -21,6 +21,7 @@ from callgrid.operators.minutes import (
     calls_per_date,
     calls_per_weekday,
     concurrency_histogram,
+    duration_percentiles_per_group,
     expand_minutes,
     minute_histogram,
     minute_load_by_weekday_hour,
@@ -32,7 +33,7 @@ __all__ = [
     "aggregate_by", "busiest_minute_per_date", "busiest_minutes",
     "busiest_minutes_per_group", "by_hash", "by_range", "cached",
     "calls_and_minutes_per_group", "calls_per_date", "calls_per_weekday",
-    "collect_by", "concurrency_histogram", "conform", "count_above", "count_by", "count_rows",
+    "collect_by", "concurrency_histogram", "conform", "duration_percentiles_per_group", "count_above", "count_by", "count_rows",
     "expand_minutes", "expand_value_counts", "flatten_struct", "join_on",
     "keep_all_left", "key_by", "map_values", "minute_histogram",
     "minute_load_by_weekday_hour", "partition_summary", "preview", "sum_above",

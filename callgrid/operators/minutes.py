@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from callgrid.functions.timegrid import (
+    duration_seconds,
     grid_size,
     minute_after,
     minute_floor,
@@ -133,3 +134,21 @@ def concurrency_histogram(df: DataFrame, start: str = "start_time",
                           F.sequence(F.col("_lo"), F.col("_hi"), one_minute()))
     expanded = bounds.select(F.explode(minutes_held).alias("minute_ts"))
     return expanded.groupBy("minute_ts").agg(F.count(F.lit(1)).alias("n_calls"))
+
+
+def duration_percentiles_per_group(df: DataFrame, group: str, start: str = "start_time",
+                                   end: str = "end_time", accuracy: int = 10000) -> DataFrame:
+    """Per value of ``group``: calls, median, 95th percentile and longest duration.
+
+    Percentiles come from mergeable quantile summaries (rank error about
+    ``1 / accuracy`` of a group's calls), so a group of any size costs a
+    bounded summary per task; durations are in seconds, reversed spans negative.
+    """
+    durations = df.select(group, duration_seconds(start, end).alias("_d"))
+    summary = durations.groupBy(group).agg(
+        F.count(F.lit(1)).alias("n_calls"),
+        F.percentile_approx("_d", [0.5, 0.95], accuracy).alias("_q"),
+        F.max("_d").alias("max_sec"),
+    )
+    return summary.select(group, "n_calls", F.col("_q")[0].alias("median_sec"),
+                          F.col("_q")[1].alias("p95_sec"), "max_sec")

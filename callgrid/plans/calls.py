@@ -262,6 +262,11 @@ def calls_per_source(spark: SparkSession, table_dir: str) -> DataFrame:
     return minutes.calls_and_minutes_per_group(_records(spark, table_dir), "source")
 
 
+def call_duration_percentiles_by_source(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per source label: calls, median, 95th percentile and longest duration (seconds)."""
+    return minutes.duration_percentiles_per_group(_records(spark, table_dir), "source")
+
+
 def approx_distinct_sources_per_date(spark: SparkSession, table_dir: str,
                                      rsd: float = 0.01) -> DataFrame:
     """Estimated distinct source labels calling on each start date.

@@ -155,3 +155,21 @@ def test_approx_distinct_sources_within_five_percent(spark, sf001):
     assert set(got) == set(exact)
     for day, n in exact.items():
         assert abs(got[day] - n) <= 0.05 * n
+
+
+def test_duration_percentiles_rank_error(spark, sf001):
+    records = calls._records(spark, sf001)
+    durations = {}
+    for r in records.collect():
+        d = (r.end_time - r.start_time).total_seconds()
+        durations.setdefault(r.source, []).append(d)
+    got = calls.call_duration_percentiles_by_source(spark, sf001).collect()
+    assert {r.source for r in got} == set(durations)
+    for row in got:
+        values = sorted(durations[row.source])
+        n = len(values)
+        assert row.n_calls == n and row.max_sec == pytest.approx(values[-1])
+        for q, v in ((0.5, row.median_sec), (0.95, row.p95_sec)):
+            at_most = sum(x <= v + 1e-9 for x in values) / n
+            below = sum(x < v - 1e-9 for x in values) / n
+            assert at_most >= q - 0.01 and below <= q + 0.01
