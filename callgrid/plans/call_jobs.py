@@ -13,10 +13,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from callgrid.operators import minutes, ranking
+from callgrid.operators import layout, minutes, ranking
 from callgrid.plans import calls
 from callgrid.session import fresh_dir
 from callgrid.sources import exports, files
+from callgrid.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +41,9 @@ def write_quarantine(lines: DataFrame, path: str) -> DataFrame:
 def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCallReport:
     """Busiest minutes and calls per weekday from export lines.
 
+    The line count is taken from the input as given (a Parquet table answers
+    it from metadata); parsing runs on the lines spread over the cores.
+
     Steps: count every line (headers, blank and bad lines included); drop
     headers wherever they occur; write non-call lines to a quarantine with
     their file and line number instead of failing; parse the call spans once
@@ -53,9 +57,10 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
     n_lines = lines.count()
     log.info("export lines: %d", n_lines)
 
-    write_quarantine(lines, outputs["quarantine"])
+    spread = layout.spread(lines, "file_name", "line_no")
+    write_quarantine(spread, outputs["quarantine"])
 
-    spans = exports.call_spans(lines).persist()
+    spans = exports.call_spans(spread).persist()
     try:
         preview = ranking.preview(spans, 10).collect()
         for row in preview:
@@ -74,7 +79,7 @@ def text_call_reports(spark: SparkSession, table_dir: str) -> DataFrame:
 
     Outputs go to a new folder under the session's checkpoint root.
     """
-    report = run_text_call_reports(calls.call_lines(spark, table_dir),
+    report = run_text_call_reports(read_table(spark, table_dir, "call_lines"),
                                    fresh_dir(spark, "text-call-reports"))
     return report.busiest
 
