@@ -54,7 +54,12 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     key) rows are hashed on them, which is deterministic on retry without the
     local sort a round-robin spread needs; without keys rows go round-robin.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        narrow = df.rdd.getNumPartitions() < target
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the input as it is.
+        return df
+    if not narrow:
         return df
     return df.repartition(target, *keys) if keys else df.repartition(target)
