@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # callers building their own session; library functions never change a
 # running session's configuration except where noted.
 RECOMMENDED_CONF = {
+    # Batch jobs run without the web UI; pass extra_conf to turn it on.
+    "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
