@@ -45,9 +45,9 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
     it from metadata); parsing runs on the lines spread over the cores.
 
     Steps: count every line (headers, blank and bad lines included); drop
-    headers wherever they occur; write non-call lines to a quarantine with
-    their file and line number instead of failing; parse the call spans once
-    and keep them for both reports; log a ten-span preview; write the ``k``
+    headers wherever they occur; parse every line once and keep the result
+    for all outputs; write non-call lines to a quarantine with their file
+    and line number instead of failing; log a ten-span preview; write the ``k``
     busiest minutes and the calls per weekday of the start (Sunday first).
     """
     spark = lines.sparkSession
@@ -57,18 +57,17 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
     n_lines = lines.count()
     log.info("export lines: %d", n_lines)
 
-    spread = layout.spread(lines, "file_name", "line_no")
-    write_quarantine(spread, outputs["quarantine"])
-
-    spans = exports.call_spans(spread).persist()
+    parsed = exports.parsed_lines(layout.spread(lines, "file_name", "line_no")).persist()
     try:
+        exports.quarantine_of(parsed).write.mode("errorifexists").parquet(outputs["quarantine"])
+        spans = exports.spans_of(parsed)
         preview = ranking.preview(spans, 10).collect()
         for row in preview:
             log.info("span %s", row)
         minutes.busiest_minutes(spans, k).write.parquet(outputs["busiest_minutes"])
         minutes.calls_per_weekday(spans).write.parquet(outputs["calls_per_weekday"])
     finally:
-        spans.unpersist()
+        parsed.unpersist()
 
     busiest = spark.read.parquet(outputs["busiest_minutes"]).orderBy(*minutes.by_load())
     return TextCallReport(n_lines=n_lines, preview=preview, busiest=busiest, outputs=outputs)

@@ -12,9 +12,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from callgrid.functions.lines import (
+    REASON_BAD_END,
+    REASON_BAD_START,
+    REASON_BLANK,
+    REASON_TOO_FEW_FIELDS,
     bad_reason,
     end_text,
     export_file_date,
+    is_blank,
     is_header,
     line_kind,
     start_text,
@@ -86,6 +91,40 @@ def call_spans(lines: DataFrame, *keep: str) -> DataFrame:
     return keep_rows(spans, is_call, "file_name", "line_no", *keep, "start_time", "end_time")
 
 
+def parsed_lines(lines: DataFrame) -> DataFrame:
+    """Every line parsed once: ``file_name, line_no, start_time, end_time,
+    header, reason, line``.
+
+    ``reason`` is the first failed test of a non-header, non-call line (null
+    for headers and calls); ``line``, the stripped text, is kept only for
+    those lines, so a cached copy costs little more than the spans.
+    """
+    times = _fields(lines).select(
+        "file_name", "line_no", "_text",
+        parse_time("_f1").alias("start_time"), parse_time("_f2").alias("end_time"))
+    reason = (F.when(is_header("_text"), F.lit(None).cast("string"))
+              .when(is_blank("_text"), F.lit(REASON_BLANK))
+              .when(~F.col("_text").contains(","), F.lit(REASON_TOO_FEW_FIELDS))
+              .when(F.col("start_time").isNull(), F.lit(REASON_BAD_START))
+              .when(F.col("end_time").isNull(), F.lit(REASON_BAD_END)))
+    checked = times.select("file_name", "line_no", "_text", "start_time", "end_time",
+                           is_header("_text").alias("header"), reason.alias("reason"))
+    return checked.select("file_name", "line_no", "start_time", "end_time", "header", "reason",
+                          F.when(F.col("reason").isNotNull(), F.col("_text")).alias("line"))
+
+
+def quarantine_of(parsed: DataFrame) -> DataFrame:
+    """The quarantined lines of ``parsed_lines``: ``file_name, line_no, line, reason``."""
+    return keep_rows(parsed, F.col("reason").isNotNull(), "file_name", "line_no", "line", "reason")
+
+
+def spans_of(parsed: DataFrame) -> DataFrame:
+    """The call spans of ``parsed_lines``: ``file_name, line_no, start_time, end_time``."""
+    is_call = (~F.col("header") & F.col("start_time").isNotNull()
+               & F.col("end_time").isNotNull())
+    return keep_rows(parsed, is_call, "file_name", "line_no", "start_time", "end_time")
+
+
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every non-header line that is not a call, with the first failed test.
 
@@ -93,11 +132,7 @@ def quarantine(lines: DataFrame) -> DataFrame:
     carriage return) and ``reason``: ``blank``, ``too_few_fields``,
     ``bad_start`` or ``bad_end``.
     """
-    checked = _fields(lines).select(
-        "file_name", "line_no", "_text",
-        F.when(~is_header("_text"), bad_reason("_text", "_f1", "_f2")).alias("reason"))
-    return keep_rows(checked, F.col("reason").isNotNull(),
-                     "file_name", "line_no", F.col("_text").alias("line"), "reason")
+    return quarantine_of(parsed_lines(lines))
 
 
 def csv_records(lines: DataFrame) -> DataFrame:
