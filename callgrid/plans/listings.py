@@ -92,7 +92,7 @@ def listings_with_index(lst: DataFrame, index: DataFrame) -> DataFrame:
 
 
 def dataframe_notes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Walk through filters, grouped aggregates and a named-column join.
+    """Listings joined to the zip index, after a walk through filters and aggregates.
 
     Logs previews of: subscribers with their nested plan record; locations of
     one id and of ids at or above a bound; subscribers below a bound and with

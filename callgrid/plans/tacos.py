@@ -119,5 +119,5 @@ def run_taco_order_notes(menu_df: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def taco_order_notes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The taco walk-through over the menu and order line tables."""
+    """Every line's price per kind as typed, after the menu and order walk-through."""
     return run_taco_order_notes(menu(spark, table_dir), order_lines(spark, table_dir))
