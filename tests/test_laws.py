@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import tempfile
+
 import pytest
 from pyspark.sql import functions as F
 
-from callgrid.plans import calls, subscribers, tacos
+from callgrid.plans import call_jobs, calls, subscribers, tacos
 from callgrid.sources import exports
+from tests.compare import multiset
 from tests.conftest import data_dir
 
 
@@ -73,3 +76,17 @@ def test_text_and_csv_readings_agree_on_clean_calls(spark, tables):
     spans = exports.call_spans(lines).where("line_no <> 1").select("start_time", "end_time")
     records = exports.csv_records(lines).where("start_time IS NOT NULL AND end_time IS NOT NULL")
     assert spans.exceptAll(records.select("start_time", "end_time")).count() == 0
+
+
+def test_text_job_side_outputs(spark, sf001):
+    lines = spark.read.parquet(f"{sf001}/call_lines.parquet")
+    report = call_jobs.run_text_call_reports(lines, tempfile.mkdtemp(prefix="text-job-") + "/out")
+    assert report.n_lines == lines.count()
+    read = spark.read.parquet
+    assert (multiset(read(report.outputs["quarantine"]).collect())
+            == multiset(calls.quarantined_lines(spark, sf001).collect()))
+    assert ([tuple(r) for r in read(report.outputs["calls_per_weekday"]).orderBy("dow").collect()]
+            == [tuple(r) for r in calls.calls_per_weekday(spark, sf001).collect()])
+    spans = multiset(calls.parse_call_spans(spark, sf001).collect())
+    assert len(report.preview) == 10
+    assert not multiset(report.preview) - spans
