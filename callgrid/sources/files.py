@@ -87,13 +87,19 @@ def read_calls_csv(spark: SparkSession, path, **options) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, path, schema: StructType | None = None,
-                    corrupt_column: str | None = None) -> DataFrame:
+                    corrupt_column: str | None = None,
+                    sampling_ratio: float = 1.0) -> DataFrame:
     """JSON Lines files; the schema is inferred when none is given.
 
-    With ``corrupt_column``, a line that is not a JSON object keeps its text
-    in that column and has every other field null.  Blank lines give no row.
+    Inference reads the files once before the query; ``sampling_ratio`` below
+    1 bounds that pass on large inputs, at the risk of missing fields that
+    occur only rarely.  With ``corrupt_column``, a line that is not a JSON
+    object keeps its text in that column and has every other field null.
+    Blank lines give no row.
     """
     reader = spark.read
+    if schema is None and sampling_ratio < 1.0:
+        reader = reader.option("samplingRatio", sampling_ratio)
     if schema is not None:
         if corrupt_column and corrupt_column not in schema.fieldNames():
             schema = StructType(schema.fields + [StructField(corrupt_column, StringType(), True)])
