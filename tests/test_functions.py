@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -115,3 +116,40 @@ def test_line_classes(spark, line, kind, reason):
     row = df.select(line_kind("t").alias("k"),
                     F.when(line_kind("t") != "header", bad_reason("t")).alias("r")).first()
     assert (row.k, row.r) == (kind, reason)
+
+
+def _grid_by_hand(start, end):
+    lo = start.replace(second=0, microsecond=0)
+    hi = end.replace(second=0, microsecond=0) + dt.timedelta(minutes=1)
+    out = []
+    while lo <= hi:
+        out.append(lo)
+        lo += dt.timedelta(minutes=1)
+    return out
+
+
+def test_minute_grid_matches_brute_force(spark):
+    rng = random.Random(11)
+    base = dt.datetime(2025, 3, 8, 22, 0)
+    pairs = []
+    for _ in range(500):
+        start = base + dt.timedelta(seconds=rng.randint(0, 3 * 86400),
+                                    microseconds=rng.randint(0, 999999))
+        shape = rng.random()
+        if shape < 0.1:
+            end = start
+        elif shape < 0.3:
+            end = start - dt.timedelta(seconds=rng.randint(0, 300))
+        elif shape < 0.35:
+            end = start + dt.timedelta(hours=rng.randint(1, 30))
+        else:
+            end = start + dt.timedelta(seconds=rng.randint(0, 900),
+                                       microseconds=rng.randint(0, 999999))
+        pairs.append((start, end))
+    df = spark.createDataFrame(pairs, "s timestamp_ntz, e timestamp_ntz")
+    got = df.select("s", "e", minute_grid("s", "e").alias("g"),
+                    grid_size("s", "e").alias("n")).collect()
+    for row in got:
+        expected = _grid_by_hand(row.s, row.e)
+        assert row.g == expected
+        assert row.n == len(expected)
