@@ -18,15 +18,14 @@ from callgrid.functions.lines import (
     KIND_BLANK,
     KIND_CALL,
     KIND_HEADER,
+    REASON_BLANK,
     export_file_date,
-    strip_cr,
 )
 from callgrid.functions.timegrid import (
     add_minutes,
     minute_after,
     minute_floor,
     minute_grid,
-    parse_time,
     weekday_label,
     weekday_number,
 )
@@ -86,10 +85,14 @@ def call_file_audit(spark: SparkSession, table_dir: str) -> DataFrame:
 
     ``n_headers + n_blank + n_bad + n_calls = n_lines`` for every file.
     """
-    classified = exports.classify(call_lines(spark, table_dir), "landed_at")
-    typed = classified.select(
-        "file_name", "landed_at", "kind",
-        F.to_date(parse_time("_f1")).alias("start_date"),
+    parsed = exports.parsed_lines(call_lines(spark, table_dir), "landed_at")
+    kind = (F.when(F.col("header"), F.lit(KIND_HEADER))
+            .when(F.col("reason").isNull(), F.lit(KIND_CALL))
+            .when(F.col("reason") == REASON_BLANK, F.lit(KIND_BLANK))
+            .otherwise(F.lit(KIND_BAD)))
+    typed = parsed.select(
+        "file_name", "landed_at", kind.alias("kind"),
+        F.to_date("start_time").alias("start_date"),
         export_file_date("file_name").alias("file_date"),
     )
 
@@ -116,8 +119,7 @@ def duplicate_call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     A partial aggregate per task collapses the copies before the shuffle, so
     a line repeated very many times costs one row per task.
     """
-    spans = exports.call_spans(call_lines(spark, table_dir).withColumn("text", strip_cr("line")),
-                               "text")
+    spans = exports.call_spans(call_lines(spark, table_dir), with_text=True)
     groups = spans.groupBy("file_name", F.col("text").alias("line")).agg(
         F.count(F.lit(1)).alias("n_copies"), F.min("line_no").alias("first_line_no"))
     return groups.where(F.col("n_copies") >= 2)

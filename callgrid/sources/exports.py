@@ -76,40 +76,44 @@ def _fields(lines: DataFrame, *keep: str) -> DataFrame:
     return text.select("*", start_text("_text").alias("_f1"), end_text("_text").alias("_f2"))
 
 
-def call_spans(lines: DataFrame, *keep: str) -> DataFrame:
+def call_spans(lines: DataFrame, *keep: str, with_text: bool = False) -> DataFrame:
     """One row per call line: ``file_name``, ``line_no``, ``start_time``, ``end_time``.
 
     A call line is a non-header line whose first two comma-separated fields
     are valid times; reversed and zero-length spans stay, every other line
-    gives no row.  ``keep`` names further input columns to carry along.
+    gives no row.  ``keep`` names further input columns to carry along;
+    ``with_text`` adds the line without its carriage return as ``text``.
     """
     spans = _fields(lines, *keep).select(
         "file_name", "line_no", *keep, "_text",
         parse_time("_f1").alias("start_time"), parse_time("_f2").alias("end_time"))
     is_call = (~is_header("_text") & F.col("start_time").isNotNull()
                & F.col("end_time").isNotNull())
-    return keep_rows(spans, is_call, "file_name", "line_no", *keep, "start_time", "end_time")
+    text = [F.col("_text").alias("text")] if with_text else []
+    return keep_rows(spans, is_call, "file_name", "line_no", *keep, *text,
+                     "start_time", "end_time")
 
 
-def parsed_lines(lines: DataFrame) -> DataFrame:
+def parsed_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Every line parsed once: ``file_name, line_no, start_time, end_time,
-    header, reason, line``.
+    header, reason, line`` (and the ``keep`` columns).
 
     ``reason`` is the first failed test of a non-header, non-call line (null
     for headers and calls); ``line``, the stripped text, is kept only for
     those lines, so a cached copy costs little more than the spans.
     """
-    times = _fields(lines).select(
-        "file_name", "line_no", "_text",
+    times = _fields(lines, *keep).select(
+        "file_name", "line_no", *keep, "_text",
         parse_time("_f1").alias("start_time"), parse_time("_f2").alias("end_time"))
     reason = (F.when(is_header("_text"), F.lit(None).cast("string"))
               .when(is_blank("_text"), F.lit(REASON_BLANK))
               .when(~F.col("_text").contains(","), F.lit(REASON_TOO_FEW_FIELDS))
               .when(F.col("start_time").isNull(), F.lit(REASON_BAD_START))
               .when(F.col("end_time").isNull(), F.lit(REASON_BAD_END)))
-    checked = times.select("file_name", "line_no", "_text", "start_time", "end_time",
+    checked = times.select("file_name", "line_no", *keep, "_text", "start_time", "end_time",
                            is_header("_text").alias("header"), reason.alias("reason"))
-    return checked.select("file_name", "line_no", "start_time", "end_time", "header", "reason",
+    return checked.select("file_name", "line_no", *keep, "start_time", "end_time", "header",
+                          "reason",
                           F.when(F.col("reason").isNotNull(), F.col("_text")).alias("line"))
 
 
