@@ -173,3 +173,13 @@ def test_duration_percentiles_rank_error(spark, sf001):
             at_most = sum(x <= v + 1e-9 for x in values) / n
             below = sum(x < v - 1e-9 for x in values) / n
             assert at_most >= q - 0.01 and below <= q + 0.01
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    # Made-up rows with a unique key.
+    narrow = spark.createDataFrame([(i, f"x{i}") for i in range(100)], "k long, v string").coalesce(1)
+    spread = layout.spread(narrow, "k", min_partitions=4)
+    assert spread.rdd.getNumPartitions() == 4
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, narrow.collect()))
+    wide = narrow.repartition(6)
+    assert layout.spread(wide, "k", min_partitions=4) is wide
