@@ -5,7 +5,11 @@ from callgrid.sources.exports import (
     classify,
     csv_records,
     drop_headers,
+    keep_rows,
+    parsed_lines,
     quarantine,
+    quarantine_of,
+    spans_of,
     text_lines,
 )
 from callgrid.sources.files import (
@@ -18,7 +22,7 @@ from callgrid.sources.files import (
 from callgrid.sources.tables import read_table
 
 __all__ = [
-    "call_spans", "classify", "csv_records", "drop_headers", "from_rows",
-    "quarantine", "read_calls_csv", "read_json_lines", "read_lines",
+    "call_spans", "classify", "csv_records", "drop_headers", "from_rows", "keep_rows",
+    "parsed_lines", "quarantine", "quarantine_of", "read_calls_csv", "spans_of", "read_json_lines", "read_lines",
     "read_people_json", "read_table", "text_lines",
 ]
