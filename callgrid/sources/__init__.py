@@ -2,7 +2,6 @@
 
 from callgrid.sources.exports import (
     call_spans,
-    classify,
     csv_records,
     drop_headers,
     keep_rows,
@@ -22,7 +21,7 @@ from callgrid.sources.files import (
 from callgrid.sources.tables import read_table
 
 __all__ = [
-    "call_spans", "classify", "csv_records", "drop_headers", "from_rows", "keep_rows",
+    "call_spans", "csv_records", "drop_headers", "from_rows", "keep_rows",
     "parsed_lines", "quarantine", "quarantine_of", "read_calls_csv", "spans_of", "read_json_lines", "read_lines",
     "read_people_json", "read_table", "text_lines",
 ]

@@ -16,12 +16,10 @@ from callgrid.functions.lines import (
     REASON_BAD_START,
     REASON_BLANK,
     REASON_TOO_FEW_FIELDS,
-    bad_reason,
     end_text,
     export_file_date,
     is_blank,
     is_header,
-    line_kind,
     start_text,
     strip_cr,
 )
@@ -45,15 +43,6 @@ def drop_headers(lines: DataFrame) -> DataFrame:
             .select("file_name", "line_no", text.alias("line")))
 
 
-def classify(lines: DataFrame, *keep: str) -> DataFrame:
-    """Each line with its stripped ``text``, ``kind`` and bad ``reason``."""
-    fields = _fields(lines, *keep)
-    reason = F.when(~is_header("_text"), bad_reason("_text", "_f1", "_f2"))
-    typed = fields.select("file_name", "line_no", *keep, F.col("_text").alias("text"),
-                          "_f1", reason.alias("reason"))
-    return typed.select("*", line_kind("text", "reason").alias("kind"))
-
-
 def keep_rows(df: DataFrame, condition, *columns) -> DataFrame:
     """Rows of ``df`` meeting ``condition``, as ``columns``.
 
