@@ -1,9 +1,10 @@
 """Whole call-report jobs: read, check, report and write.
 
-Each job writes its outputs as Parquet under an output folder it is given
-(a new folder, which the job creates) and returns a small summary plus the
-main result read back from what was written, so the result no longer
-depends on the lineage that produced it.
+Jobs that write outputs do so as Parquet under an output folder they are
+given (a new folder, which the job creates) and return a small summary plus
+the main result read back from what was written, so the result no longer
+depends on the lineage that produced it.  The CSV job writes nothing and
+returns its incoming calls lazily.
 """
 
 from __future__ import annotations
