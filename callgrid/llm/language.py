@@ -14,8 +14,8 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, functions as F
-from pyspark.sql.types import StructType
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame, functions as F
 
 from callgrid.llm.sampling import label_counts, sample_per_label
 
@@ -101,26 +101,17 @@ def predict(model: LanguageModel, text: str | None) -> tuple[str, float]:
     return model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text",
-                       keep: tuple[str, ...] = ("doc_id",)) -> DataFrame:
-    """Per document: the ``keep`` columns, ``lang_pred`` and its ``score``.
+def identified(text: Column, model: LanguageModel) -> Column:
+    """``lang_pred`` and ``score`` (its posterior probability) of a text, as one struct.
 
     The whole text counts, however long.  A null text and one without a letter
-    are ``und`` with score 0.  Equal texts get equal results, and repeated rows
-    stay.  The result columns replace kept ones of the same name.
+    are ``und`` with score 0; equal texts get equal results.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-    kept = [c for c in keep if c not in ("lang_pred", "score")]
-
-    def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [predict(shared.value, t) for t in batch.iloc[:, -1]]
-            out = batch.iloc[:, :-1].copy()
-            out["lang_pred"] = [f[0] for f in found]
-            out["score"] = [f[1] for f in found]
-            yield out
-
-    rows = docs.select(*kept, F.col(text).alias("text_to_identify"))
-    schema = (StructType(rows.schema.fields[:-1])
-              .add("lang_pred", "string").add("score", "double"))
-    return rows.mapInPandas(score, schema)
+    shared = SparkContext.getOrCreate().broadcast(model)
+
+    @F.pandas_udf("lang_pred string, score double")
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame([predict(shared.value, t) for t in texts],
+                            columns=["lang_pred", "score"])
+
+    return identify(text)

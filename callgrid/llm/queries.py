@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callgrid.llm import language, licenses, mixing, quality, shards
+from callgrid.llm import (
+    contamination, fingerprints, language, licenses, mixing, near_duplicates, page_text, quality,
+    shards, warc,
+)
 from callgrid.llm.sampling import is_held_out
 from callgrid.llm.staging import staged
 from callgrid.sources.tables import read_table
@@ -18,8 +21,8 @@ def document_languages(spark: SparkSession, table_dir: str) -> DataFrame:
     """Language of every document, learnt from two thirds of the labelled ones."""
     docs = read_table(spark, table_dir, "documents")
     model = language.fit(docs.where(~is_held_out()))
-    found = language.identify_languages(docs, model)
-    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score")
+    found = docs.select("doc_id", language.identified(F.col("text"), model).alias("found"))
+    return found.select("doc_id", is_held_out().alias("held_out"), "found.lang_pred", "found.score")
 
 
 def document_quality(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -55,3 +58,33 @@ def document_mix(spark: SparkSession, table_dir: str) -> DataFrame:
     mix = mixing.with_times_taken(staged(docs, "document-sizes"), mixing.ranked_weights)
     return mix.select("doc_id", "source", "size", "source_size", "target",
                       (F.col("size") * F.col("times")).alias("taken"))
+
+
+def document_groups(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their four-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, table_dir, "documents"), size=4)
+
+
+def benchmark_contamination(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = contamination.contamination(read_table(spark, table_dir, "documents"),
+                                        read_table(spark, table_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def page_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    texts = page_text.extract_text(read_table(spark, table_dir, "pages"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fingerprints of every document, tried on an edited copy and on the next document."""
+    return fingerprints.compare_with_edits(read_table(spark, table_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The archive record of every web page, as read back from the archives."""
+    return warc.archived(read_table(spark, table_dir, "pages"))
