@@ -83,11 +83,10 @@ def table_members(classes: DataFrame) -> DataFrame:
     return keyed.join(shared.select("table_key"), "table_key")
 
 
-def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = staged(docs.join(needed, "id", "left_semi")
-                  .mapInPandas(_sets(size), "id long, members binary"), "shingle-sets")
+    sets = sets.join(needed, "id", "left_semi")
     left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("members").alias("right"))
     compared = pairs.join(right, "b").join(left, "a").select(
@@ -96,7 +95,7 @@ def confirmed(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> Dat
     return compared.where(F.col("shared") * 100 >= (F.col("n") - F.col("shared")) * percent)
 
 
-def linked(members: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component of every set that is linked with another (``node``, ``component``).
 
     In each round one set of every table key is the head, and the others that it
@@ -122,7 +121,7 @@ def linked(members: DataFrame, docs: DataFrame, size: int, percent: int) -> Data
             .where(F.least("n", "head.n") * 100 >= F.greatest("n", "head.n") * percent)
             .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
         members = open_keys.select("table_key", "id", "n")
-        found = staged(confirmed(pairs, docs, size, percent).select("a", "b"), "similar")
+        found = staged(confirmed(pairs, sets, percent).select("a", "b"), "similar")
         if groups is not None:
             if found.isEmpty():
                 return groups
@@ -147,7 +146,10 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
         _signatures(size), "id long, n long, same binary, keys array<long>"), "signatures")
     classes = staged(rows.where("n > 0 and id is not null").groupBy("same").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys")), "sets")
-    groups = linked(staged(table_members(classes), "table-members"), docs, size, percent)
+    members = staged(table_members(classes), "table-members")
+    sets = staged(docs.join(members.select("id").distinct(), "id", "left_semi")
+                  .mapInPandas(_sets(size), "id long, members binary"), "shingle-sets")
+    groups = linked(members, sets, percent)
     named = (classes.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
              .select("same", F.coalesce("component", "id").alias("component")))
     return (rows.select("id", "n", "same").join(named, "same", "left")
