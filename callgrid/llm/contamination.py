@@ -139,7 +139,7 @@ def _spans(item: np.ndarray, doc: np.ndarray, start: np.ndarray, size: int) -> p
     new = np.append(True, (item[1:] != item[:-1]) | (doc[1:] != doc[:-1])
                     | (start[1:] > start[:-1] + size))[:len(item)]
     first = np.flatnonzero(new)
-    last = np.append(first[1:], len(item)) - 1
+    last = np.append(first, len(item))[1:] - 1
     return pd.DataFrame({"item": item[first], "doc": doc[first], "start": start[first],
                          "end": start[last] + size})
 
