@@ -18,8 +18,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, functions as F
 
-from callgrid.functions.timegrid import parse_time
-
 HEADER_PREFIX = "starttime"
 
 KIND_HEADER = "header"
@@ -39,7 +37,8 @@ def _col(c) -> Column:
 
 def strip_cr(line) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(_col(line), r"\r\z", "")
+    line = _col(line)
+    return F.when(line.endswith("\r"), F.left(line, F.char_length(line) - 1)).otherwise(line)
 
 
 def is_header(text, prefix: str = HEADER_PREFIX) -> Column:
@@ -63,32 +62,26 @@ def end_text(text) -> Column:
     return field(text, 2)
 
 
-def bad_reason(text, first=None, second=None) -> Column:
-    """Why a non-header line is not a call, or null when it is one.
+def bad_reason(text, start_time, end_time) -> Column:
+    """Why a line is not a call, or null for a call and for a header.
 
-    ``text`` must already be stripped of its trailing carriage return;
-    ``first`` and ``second`` may name its first two fields when they are
-    already split out.
+    ``text`` is the line without its trailing carriage return; the times are
+    those parsed from its first two fields.
     """
     text = _col(text)
-    first = start_text(text) if first is None else _col(first)
-    second = end_text(text) if second is None else _col(second)
-    return (F.when(is_blank(text), F.lit(REASON_BLANK))
+    return (F.when(is_header(text), F.lit(None).cast("string"))
+            .when(is_blank(text), F.lit(REASON_BLANK))
             .when(~text.contains(","), F.lit(REASON_TOO_FEW_FIELDS))
-            .when(parse_time(first).isNull(), F.lit(REASON_BAD_START))
-            .when(parse_time(second).isNull(), F.lit(REASON_BAD_END)))
-
+            .when(_col(start_time).isNull(), F.lit(REASON_BAD_START))
+            .when(_col(end_time).isNull(), F.lit(REASON_BAD_END)))
 
-def line_kind(text, reason=None) -> Column:
-    """``header``, ``blank``, ``call`` or ``bad`` for a stripped line.
 
-    ``reason`` may name the line's ``bad_reason`` when already computed.
-    """
-    text = _col(text)
-    reason = bad_reason(text) if reason is None else _col(reason)
-    return (F.when(is_header(text), F.lit(KIND_HEADER))
-            .when(reason.isNull(), F.lit(KIND_CALL))
-            .when(reason == REASON_BLANK, F.lit(KIND_BLANK))
+def line_kind(header, reason) -> Column:
+    """``header``, ``blank``, ``call`` or ``bad``, from whether a line is a header
+    and its ``bad_reason``."""
+    return (F.when(_col(header), F.lit(KIND_HEADER))
+            .when(_col(reason).isNull(), F.lit(KIND_CALL))
+            .when(_col(reason) == REASON_BLANK, F.lit(KIND_BLANK))
             .otherwise(F.lit(KIND_BAD)))
 
 

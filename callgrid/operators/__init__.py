@@ -1,7 +1,6 @@
 """Reusable DataFrame operators."""
 
 from callgrid.operators.aggregates import (
-    aggregate_by,
     collect_by,
     count_above,
     count_by,
@@ -30,7 +29,7 @@ from callgrid.operators.ranking import preview, top_k, top_k_per_group
 from callgrid.operators.shaping import conform, flatten_struct, key_by, map_values
 
 __all__ = [
-    "aggregate_by", "busiest_minute_per_date", "busiest_minutes",
+    "busiest_minute_per_date", "busiest_minutes",
     "busiest_minutes_per_group", "by_hash", "by_range", "cached",
     "calls_and_minutes_per_group", "calls_per_date", "calls_per_weekday",
     "collect_by", "concurrency_histogram", "conform", "duration_percentiles_per_group", "count_above", "count_by", "count_rows",

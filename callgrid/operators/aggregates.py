@@ -31,11 +31,6 @@ def count_by(df: DataFrame, *keys: str | Column, name: str = "n") -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def aggregate_by(df: DataFrame, keys: Sequence[str | Column], *aggs: Column) -> DataFrame:
-    """Any aggregate expressions per key value."""
-    return df.groupBy(*keys).agg(*aggs)
-
-
 def sum_above(df: DataFrame, key: str, value: str, threshold=15,
               name: str = "sum_price") -> DataFrame:
     """Sum of ``value`` strictly above ``threshold`` per ``key``, in key order.

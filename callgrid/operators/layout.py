@@ -43,23 +43,11 @@ def partition_summary(df: DataFrame, key: str) -> DataFrame:
                  F.count_distinct(key).alias("n_keys")))
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Spread the rows over at least ``min_partitions`` tasks.
-
-    For inputs whose scan yields fewer tasks than there are cores (a file
-    with a single row group, one gzip file) and whose rows are expensive to
-    process.  Defaults to the session's default parallelism; an input that
-    already has that many partitions is returned unchanged, so on a cluster
-    reading many splits this adds no shuffle.  With ``keys`` (best a unique
-    key) rows are hashed on them, which is deterministic on retry without the
-    local sort a round-robin spread needs; without keys rows go round-robin.
+def spread(df: DataFrame, tasks: int | None, *keys: str) -> DataFrame:
+    """Hash the rows on ``keys`` (best a unique key) over ``tasks`` tasks.
+
+    For inputs that are stored in fewer splits than the work on their rows needs
+    tasks, such as a file with a single row group.  Without ``tasks`` the input
+    stays as it is; nothing about the input is looked at.
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        narrow = df.rdd.getNumPartitions() < target
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the input as it is.
-        return df
-    if not narrow:
-        return df
-    return df.repartition(target, *keys) if keys else df.repartition(target)
+    return df.repartition(tasks, *keys) if tasks else df

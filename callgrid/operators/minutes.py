@@ -33,13 +33,17 @@ def expand_minutes(df: DataFrame, *keep: str, start: str = "start_time",
                    end: str = "end_time", out: str = "minute_ts") -> DataFrame:
     """One row per input row and minute of its grid; empty grids give no row.
 
-    The grid's first and last minutes are projected first, so the generator
-    reads them instead of recomputing them.
+    The grid's first and last minutes are projected first, so the generators
+    read them instead of recomputing them.  A grid is cut into stretches of a
+    day, and each into its minutes, so a call of many years needs no array of
+    all its minutes.
     """
     bounds = df.select(*keep, minute_floor(start).alias("_lo"), minute_after(end).alias("_hi"))
-    grid = F.when(F.col("_hi") >= F.col("_lo"),
-                  F.sequence(F.col("_lo"), F.col("_hi"), one_minute()))
-    return bounds.select(*keep, F.explode(grid).alias(out))
+    days = F.when(F.col("_hi") >= F.col("_lo"),
+                  F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 DAY")))
+    stretches = bounds.select(*keep, "_hi", F.explode(days).alias("_from"))
+    last = F.least(F.col("_from") + F.expr("INTERVAL '0 23:59' DAY TO MINUTE"), F.col("_hi"))
+    return stretches.select(*keep, F.explode(F.sequence("_from", last, one_minute())).alias(out))
 
 
 def minute_histogram(df: DataFrame, *group: str, start: str = "start_time",

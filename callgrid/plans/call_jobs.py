@@ -12,11 +12,11 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window, functions as F
 
 from callgrid.operators import layout, minutes, ranking
 from callgrid.plans import calls
-from callgrid.session import fresh_dir
+from callgrid.session import fresh_dir, parse_tasks
 from callgrid.sources import exports, files
 from callgrid.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
     """Busiest minutes and calls per weekday from export lines.
 
     The line count is taken from the input as given (a Parquet table answers
-    it from metadata); parsing runs on the lines spread over the cores.
+    it from metadata).
 
     Steps: count every line (headers, blank and bad lines included); drop
     headers wherever they occur; parse every line once and keep the result
@@ -58,7 +58,7 @@ def run_text_call_reports(lines: DataFrame, out_dir: str, k: int = 10) -> TextCa
     n_lines = lines.count()
     log.info("export lines: %d", n_lines)
 
-    parsed = exports.parsed_lines(layout.spread(lines, "file_name", "line_no")).persist()
+    parsed = exports.parsed_lines(layout.spread(lines, parse_tasks(spark), "file_name", "line_no")).persist()
     try:
         exports.quarantine_of(parsed).write.mode("errorifexists").parquet(outputs["quarantine"])
         spans = exports.spans_of(parsed)
@@ -84,6 +84,27 @@ def text_call_reports(spark: SparkSession, table_dir: str) -> DataFrame:
     return report.busiest
 
 
+def file_call_reports(spark: SparkSession, path) -> DataFrame:
+    """The text report job over export files, gzip-compressed or plain, as one table.
+
+    Columns ``report``, ``position``, ``label`` and ``n``: the number of lines, the ten
+    busiest minutes and the calls per weekday.  A compressed file is read by one
+    task; ``spark.callgrid.parseTasks`` spreads its lines before they are parsed.
+    """
+    lines = files.read_lines(spark, path).select(
+        F.lit(None).cast("string").alias("file_name"),
+        F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+    report = run_text_call_reports(lines, fresh_dir(spark, "file-call-reports"))
+    weekdays = spark.read.parquet(report.outputs["calls_per_weekday"])
+    total = spark.range(1).select(
+        F.lit("lines").alias("report"), F.lit(1).alias("position"),
+        F.lit(None).cast("string").alias("label"), F.lit(report.n_lines).cast("long").alias("n"))
+    rank = F.row_number().over(Window.orderBy(*minutes.by_load()))
+    busiest = report.busiest.select(F.lit("minute"), rank,
+                                    F.date_format("minute_ts", "yyyy-MM-dd HH:mm"), "n_calls")
+    return total.union(busiest).union(weekdays.select(F.lit("weekday"), "dow", "day", "n_calls"))
+
+
 def validate_call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Quarantine of non-call export lines, written to its own output."""
     lines = calls.call_lines(spark, table_dir)

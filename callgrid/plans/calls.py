@@ -18,8 +18,8 @@ from callgrid.functions.lines import (
     KIND_BLANK,
     KIND_CALL,
     KIND_HEADER,
-    REASON_BLANK,
     export_file_date,
+    line_kind,
 )
 from callgrid.functions.timegrid import (
     add_minutes,
@@ -31,6 +31,7 @@ from callgrid.functions.timegrid import (
 )
 from callgrid.operators import heavy_hitters, layout, minutes
 from callgrid.operators.ranking import preview, top_k
+from callgrid.session import parse_tasks
 from callgrid.sources import exports
 from callgrid.sources.tables import read_table
 
@@ -38,13 +39,14 @@ INCOMING = "IN"
 
 
 def call_lines(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The stored export lines, spread over the cores when the scan is narrow.
+    """The stored export lines.
 
-    Parsing a line costs far more than reading it, so a table stored in few
-    row groups is spread before parsing, hashed on its unique key
-    (``file_name``, ``line_no``).
+    Parsing a line costs far more than reading it.  For a table stored in few
+    splits, the session setting ``spark.callgrid.parseTasks`` hashes the lines
+    on their key over that many tasks first.
     """
-    return layout.spread(read_table(spark, table_dir, "call_lines"), "file_name", "line_no")
+    return layout.spread(read_table(spark, table_dir, "call_lines"), parse_tasks(spark),
+                         "file_name", "line_no")
 
 
 def _spans(spark: SparkSession, table_dir: str, *keep: str) -> DataFrame:
@@ -86,10 +88,7 @@ def call_file_audit(spark: SparkSession, table_dir: str) -> DataFrame:
     ``n_headers + n_blank + n_bad + n_calls = n_lines`` for every file.
     """
     parsed = exports.parsed_lines(call_lines(spark, table_dir), "landed_at")
-    kind = (F.when(F.col("header"), F.lit(KIND_HEADER))
-            .when(F.col("reason").isNull(), F.lit(KIND_CALL))
-            .when(F.col("reason") == REASON_BLANK, F.lit(KIND_BLANK))
-            .otherwise(F.lit(KIND_BAD)))
+    kind = line_kind("header", "reason")
     typed = parsed.select(
         "file_name", "landed_at", kind.alias("kind"),
         F.to_date("start_time").alias("start_date"),
@@ -225,8 +224,8 @@ def approx_busiest_minutes(spark: SparkSession, table_dir: str, k: int = 10,
                            epsilon: float = 0.001) -> DataFrame:
     """Approximate busiest minutes; counts within ``epsilon`` x expanded rows.
 
-    Shuffles at most ``1 / epsilon`` rows per task, so it stays cheap when
-    the counted values are too many to count exactly.
+    Every task keeps a sketch of fixed size, so it stays cheap when the counted
+    values are too many to count exactly.
     """
     expanded = minutes.expand_minutes(_spans(spark, table_dir))
     return heavy_hitters.frequent_values(expanded, "minute_ts", k, epsilon, name="n_calls")

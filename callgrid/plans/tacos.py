@@ -89,6 +89,11 @@ def order_lines_not_on_menu(spark: SparkSession, table_dir: str) -> DataFrame:
         "order_id", "line_no", "kind", "price")
 
 
+def kind_price_counts_in_orders(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Order lines per kind as typed and price; stays small however many lines there are."""
+    return aggregates.value_counts_by(order_lines(spark, table_dir), "kind", "price")
+
+
 def prices_by_kind(lines: DataFrame) -> DataFrame:
     """Per kind: every line's price in one sorted array (nulls first) and its length.
 

@@ -35,6 +35,16 @@ def build_session(app_name: str = "callgrid", master: str | None = None,
     return builder.getOrCreate()
 
 
+# Session setting: how many tasks parse export lines.  Unset, lines are parsed
+# where they are read; set it for tables stored in few splits.
+PARSE_TASKS = "spark.callgrid.parseTasks"
+
+
+def parse_tasks(spark: SparkSession) -> int | None:
+    value = spark.conf.get(PARSE_TASKS, None)
+    return int(value) if value else None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder the session uses for checkpoints and outputs.
 

@@ -9,7 +9,6 @@ from callgrid.sources.exports import (
     quarantine,
     quarantine_of,
     spans_of,
-    text_lines,
 )
 from callgrid.sources.files import (
     from_rows,
@@ -23,5 +22,5 @@ from callgrid.sources.tables import read_table
 __all__ = [
     "call_spans", "csv_records", "drop_headers", "from_rows", "keep_rows",
     "parsed_lines", "quarantine", "quarantine_of", "read_calls_csv", "spans_of", "read_json_lines", "read_lines",
-    "read_people_json", "read_table", "text_lines",
+    "read_people_json", "read_table",
 ]

@@ -12,13 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, functions as F
 
 from callgrid.functions.lines import (
-    REASON_BAD_END,
-    REASON_BAD_START,
-    REASON_BLANK,
-    REASON_TOO_FEW_FIELDS,
+    bad_reason,
     end_text,
     export_file_date,
-    is_blank,
     is_header,
     start_text,
     strip_cr,
@@ -27,11 +23,6 @@ from callgrid.functions.timegrid import parse_time
 from callgrid.sources.files import CALL_CSV_OPTIONS, CALL_CSV_SCAN_SCHEMA, type_call_fields
 
 
-def text_lines(lines: DataFrame) -> DataFrame:
-    """What a text reader yields for each stored line: ``value``."""
-    return lines.select(strip_cr("line").alias("value"))
-
-
 def drop_headers(lines: DataFrame) -> DataFrame:
     """Every line not starting with the header text, wherever it occurs.
 
@@ -94,11 +85,7 @@ def parsed_lines(lines: DataFrame, *keep: str) -> DataFrame:
     times = _fields(lines, *keep).select(
         "file_name", "line_no", *keep, "_text",
         parse_time("_f1").alias("start_time"), parse_time("_f2").alias("end_time"))
-    reason = (F.when(is_header("_text"), F.lit(None).cast("string"))
-              .when(is_blank("_text"), F.lit(REASON_BLANK))
-              .when(~F.col("_text").contains(","), F.lit(REASON_TOO_FEW_FIELDS))
-              .when(F.col("start_time").isNull(), F.lit(REASON_BAD_START))
-              .when(F.col("end_time").isNull(), F.lit(REASON_BAD_END)))
+    reason = bad_reason("_text", "start_time", "end_time")
     checked = times.select("file_name", "line_no", *keep, "_text", "start_time", "end_time",
                            is_header("_text").alias("header"), reason.alias("reason"))
     return checked.select("file_name", "line_no", *keep, "start_time", "end_time", "header",

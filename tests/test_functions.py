@@ -12,6 +12,7 @@ from callgrid.functions import (
     add_minutes,
     bad_reason,
     grid_size,
+    is_header,
     line_kind,
     minute_after,
     minute_floor,
@@ -21,6 +22,7 @@ from callgrid.functions import (
     weekday_label,
     weekday_number,
 )
+from callgrid.functions.lines import end_text, start_text
 
 
 def t(h, m, s=0, us=0, day=3):
@@ -113,8 +115,9 @@ def test_parse_time_is_strict(spark, text, expected):
 ])
 def test_line_classes(spark, line, kind, reason):
     df = spark.createDataFrame([(line,)], "line string").select(strip_cr("line").alias("t"))
-    row = df.select(line_kind("t").alias("k"),
-                    F.when(line_kind("t") != "header", bad_reason("t")).alias("r")).first()
+    times = df.select("t", parse_time(start_text("t")).alias("s"), parse_time(end_text("t")).alias("e"))
+    why = bad_reason("t", "s", "e")
+    row = times.select(line_kind(is_header("t"), why).alias("k"), why.alias("r")).first()
     assert (row.k, row.r) == (kind, reason)
 
 

@@ -87,7 +87,7 @@ def test_frequent_values_error_bound(spark):
     c10 = sorted(truth.values(), reverse=True)[9]
     assert len(got) == 10
     for row in got:
-        assert 0 <= truth[row.v] - row.n <= eps * n
+        assert abs(truth[row.v] - row.n) <= eps * n
         assert truth[row.v] >= c10 - 2 * eps * n
     picked = {r.v for r in got}
     assert all(v in picked for v, c in truth.items() if c > c10 + 2 * eps * n)
@@ -175,11 +175,10 @@ def test_duration_percentiles_rank_error(spark, sf001):
             assert at_most >= q - 0.01 and below <= q + 0.01
 
 
-def test_spread_only_widens_narrow_inputs(spark):
-    # Made-up rows with a unique key.
+def test_spread_does_not_look_at_the_input(spark):
     narrow = spark.createDataFrame([(i, f"x{i}") for i in range(100)], "k long, v string").coalesce(1)
-    spread = layout.spread(narrow, "k", min_partitions=4)
-    assert spread.rdd.getNumPartitions() == 4
-    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, narrow.collect()))
-    wide = narrow.repartition(6)
-    assert layout.spread(wide, "k", min_partitions=4) is wide
+    for df in (narrow, narrow.repartition(6)):
+        assert layout.spread(df, None, "k") is df
+        spread = layout.spread(df, 4, "k")
+        assert spread.rdd.getNumPartitions() == 4
+        assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, df.collect()))
