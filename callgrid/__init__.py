@@ -14,6 +14,7 @@ Subpackages:
   layouts, reshaping).
 * ``plans``     - the named report queries, each a function of
   ``(spark, table_dir)``, and the whole jobs.
+* ``llm``       - preparing text corpora for language-model training (optional).
 * ``streaming`` - Structured Streaming versions of the call and order reports.
 """
 
