@@ -3,8 +3,10 @@
 Documents are compared as sets of word shingles.  MinHash finds candidates:
 two small collections of keys are computed from few hashes each, and every pair
 of a key from one and a key from the other is a table key (tensored banding).
-That gives 64 tables for the cost of 16 keys.  Candidates are confirmed on their
-full sets, and links are followed to the smallest id of each group.
+That gives 64 tables for the cost of 16 keys.  Sets that meet many unlike ones there
+are looked up by their rarest shingles instead (a prefix filter), which misses no
+link.  Candidates are confirmed on their full sets, and links are followed to the
+smallest id of each group.
 """
 
 from __future__ import annotations
@@ -26,6 +28,10 @@ from callgrid.llm.words import mix, shingles
 # share a table with a probability of 0.9994.
 KEYS, HASHES = 8, 2
 CHUNK = 1 << 16
+# Rounds of comparisons within the MinHash tables, before rare shingles replace them.
+TABLE_ROUNDS = 2
+# Counters for how many sets have a shingle; shingles may share one.
+COUNTERS = 1 << 20
 
 
 def half_keys(members: np.ndarray, seed: int = 1) -> np.ndarray:
@@ -71,18 +77,62 @@ def n_shared(left: pd.Series, right: pd.Series) -> pd.Series:
 
 
 def table_members(classes: DataFrame) -> DataFrame:
-    """Where distinct sets (``id``, ``n``, ``keys``) meet, as (``table_key``, ``id``, ``n``).
+    """Where distinct sets (``id``, ``n``, ``keys``) meet, as (``table_key``, ``id``, ``n``, ``rest``).
 
-    Keys with a single set are left out.
+    Two sets that meet have at most the smaller ``rest`` in common.  Keys with a
+    single set are left out.
     """
     first, second = F.slice("keys", 1, KEYS), F.slice("keys", KEYS + 1, KEYS)
     pairs = F.flatten(F.transform(first, lambda a: F.transform(
         second, lambda b: F.xxhash64(a, b))))
-    keyed = classes.select("id", "n", F.explode(pairs).alias("table_key"))
+    return _shared_keys(classes.select(F.explode(pairs).alias("table_key"), "id", "n",
+                                       F.col("n").alias("rest")))
+
+
+def _shared_keys(keyed: DataFrame) -> DataFrame:
     shared = keyed.groupBy("table_key").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
     return keyed.join(shared.select("table_key"), "table_key")
 
 
+def rare_members(sets: DataFrame, percent: int) -> DataFrame:
+    """Where sets (``id``, ``members``) meet by their rarest shingles, like ``table_members``.
+
+    With all shingles in one order, two similar sets share one among the first
+    ``n - needed + 1`` of each, where ``needed`` is the least they must have in
+    common.  Any order is right; with rare ones first, few sets meet.
+    """
+    def slots(members: np.ndarray) -> np.ndarray:
+        return (members % np.uint64(COUNTERS)).astype(np.int64)
+
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros(COUNTERS, np.int64)
+        for batch in batches:
+            for members in batch["members"]:
+                np.add.at(counts, slots(np.frombuffer(members, np.uint64)), 1)
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"slot": used, "sets": counts[used]})
+
+    totals = (sets.select("members").mapInPandas(counted, "slot long, sets long")
+              .groupBy("slot").agg(F.sum("sets").alias("sets")).toArrow())
+    n_sets = np.zeros(COUNTERS, np.int64)
+    n_sets[totals["slot"].to_numpy()] = totals["sets"].to_numpy()
+
+    def rarest(members: np.ndarray) -> np.ndarray:
+        needed = -(-len(members) * percent // 100)
+        order = np.lexsort((members, n_sets[slots(members)]))
+        return members[order[:len(members) - needed + 1]].view(np.int64)
+
+    def prefixes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [np.frombuffer(members, np.uint64) for members in batch["members"]]
+            yield pd.DataFrame({"id": batch["id"], "n": [len(members) for members in found],
+                                "keys": [rarest(members) for members in found]})
+
+    keyed = staged(sets.mapInPandas(prefixes, "id long, n long, keys array<long>"), "prefixes")
+    return _shared_keys(keyed.select("id", "n", F.posexplode("keys").alias("place", "table_key"))
+                        .select("table_key", "id", "n", (F.col("n") - F.col("place")).alias("rest")))
+
+
 def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Those of the ``pairs`` (``a``, ``b``) whose full sets are similar enough."""
     needed = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
@@ -98,36 +148,51 @@ def confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The component of every set that is linked with another (``node``, ``component``).
 
-    In each round one set of every table key is the head, and the others that it
-    isn't connected with yet are compared with it.  So a key costs one comparison
-    for each of its sets, however many they are.  Heads of earlier rounds are
-    done; the next ones differ from table to table.  Rounds go on until one finds
-    no further link.
+    In each round some sets of every table key are heads, and all others of the key
+    that they aren't connected with, and could be similar to, are compared with
+    them.  Then the heads are done.  So groups of similar sets cost one comparison
+    for each set, however many they are.  Heads are taken from different components,
+    and four times as many in each round.  Rounds go on until no key has a pair
+    left to compare.
     """
-    groups = None
+    groups = members.select(F.col("id").alias("node"), F.col("id").alias("component")).where(F.lit(False))
+    # Two sets can be similar if the ``spare`` of each is at least ``percent`` times the other's ``n``.
+    spare = F.col("rest") * (100 + percent) - F.col("n") * percent
     for turn in count():
-        named = members.withColumn("component", F.col("id"))
-        if groups is not None:
-            named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
-                     .withColumn("component", F.coalesce("component", "id")))
-        order = F.col("id") if turn == 0 else F.xxhash64("id", "table_key")
-        heads = named.groupBy("table_key").agg(
-            F.min(F.struct(order.alias("order"), "id", "n", "component")).alias("head"),
-            F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-        open_keys = staged(named.join(heads.select("table_key", "head"), "table_key")
-                           .where("id != head.id"), "open-keys")
-        pairs = staged(
-            open_keys.where(F.col("component") != F.col("head.component"))
-            .where(F.least("n", "head.n") * 100 >= F.greatest("n", "head.n") * percent)
-            .select(F.col("head.id").alias("a"), F.col("id").alias("b")).distinct(), "candidates")
-        members = open_keys.select("table_key", "id", "n")
+        if turn == TABLE_ROUNDS:
+            crowded = sets.join(members.select("id").distinct(), "id", "left_semi")
+            members = staged(rare_members(crowded, percent), "rare-members")
+        named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
+                 .withColumn("component", F.coalesce("component", "id")).withColumn("spare", spare))
+        order = F.col("id") if turn < TABLE_ROUNDS else F.col("n")
+        bucket = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(4 ** turn))
+        heads = (named.groupBy("table_key", bucket.alias("bucket")).agg(
+            F.min(F.struct(order.alias("order"), "id", "n", "rest", "spare", "component")).alias("head"),
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min("n").alias("least"), F.max("spare").alias("most"))
+            .groupBy("table_key").agg(
+                F.collect_list("head").alias("heads"), F.min("low").alias("low"),
+                F.max("high").alias("high"), F.min("least").alias("least"), F.max("most").alias("most"))
+            .where("low < high").drop("low", "high"))
+        partners = F.filter("heads", lambda head: (head["component"] != F.col("component"))
+                            & (head["spare"] >= F.col("n") * percent)
+                            & (F.col("spare") >= head["n"] * percent))
+        is_head = F.exists("heads", lambda head: (head["id"] == F.col("id")) & (head["n"] == F.col("n"))
+                           & (head["rest"] == F.col("rest")))
+        open_keys = staged(
+            named.join(heads, "table_key")
+            .where((F.col("most") >= F.col("n") * percent) & (F.col("spare") >= F.col("least") * percent))
+            .select("table_key", "id", "n", "rest", is_head.alias("is_head"),
+                    F.transform(partners, lambda head: head["id"]).alias("partners")), "open-keys")
+        if open_keys.isEmpty():
+            return groups
+        pairs = staged(open_keys.select(F.explode("partners").alias("a"), F.col("id").alias("b"), "is_head")
+                       .where("not is_head or a < b").select("a", "b").distinct(), "candidates")
+        members = open_keys.where("not is_head").select("table_key", "id", "n", "rest")
         found = staged(confirmed(pairs, sets, percent).select("a", "b"), "similar")
-        if groups is not None:
-            if found.isEmpty():
-                return groups
-            found = found.unionByName(groups.select(F.col("node").alias("a"),
-                                                    F.col("component").alias("b")))
-        groups = components(found)
+        if not found.isEmpty():
+            groups = components(found.unionByName(groups.select(F.col("node").alias("a"),
+                                                                F.col("component").alias("b"))))
 
 
 def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,

@@ -87,6 +87,15 @@ def test_near_duplicates_against_all_pairs(spark):
                for r in found)
 
 
+def test_near_duplicates_behind_a_shared_notice(spark):
+    notice = sentence(5000, 100)
+    rows = [(i, f"{notice} {sentence(i, 20)}") for i in range(1, 1201)]
+    rows += [(i, f"{notice} {sentence(i, 8)}") for i in (2001, 2002)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()}
+    assert found == {**{i: i for i, _ in rows}, 2002: 2001}
+
+
 def test_contamination_against_scanning(spark):
     items = [(1, sentence(1, 30)), (1, sentence(1, 30)), (2, "two words"), (3, None), (4, "?!"),
              (None, sentence(5, 20))]
