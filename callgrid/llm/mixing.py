@@ -82,9 +82,11 @@ def fit_budget(lengths: np.ndarray, counts: np.ndarray, target: float,
     for i in np.argsort(-lengths, kind="stable"):
         if budget <= exact_below:
             break
-        if lengths[i] <= budget and extra[i] < counts[i]:
-            extra[i] += 1
-            budget -= int(lengths[i])
+        if length := int(lengths[i]):
+            # No more than needed: the choice among the last words is exact.
+            taken = min(int(counts[i] - extra[i]), budget // length, -((exact_below - budget) // length))
+            extra[i] += taken
+            budget -= taken * length
     budget = min(budget, int((lengths * (counts - extra)).sum()), exact_below)
     return passes, extra + subset_sum(lengths.tolist(), (counts - extra).tolist(), budget)
 

@@ -131,6 +131,12 @@ def test_subset_sum_is_the_largest():
         assert sum(map(int.__mul__, lengths, taken)) == max(s for s in sums if s <= budget)
 
 
+def test_budget_is_filled_beside_a_very_long_document():
+    lengths, counts = np.array([100, 1_000_000]), np.array([10_000, 1])
+    passes, extra = mixing.fit_budget(lengths, counts, 1_000_000)
+    assert passes == 0 and (extra <= counts).all() and (lengths * extra).sum() == 1_000_000
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, s, 5 + i % 17) for i, s in enumerate("aaaaaaaabbbbcc" * 20)] + [(999, None, 30)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
