@@ -6,7 +6,7 @@ has more in common with its own.  Lines that both show in the same order (their
 longest common subsequence) belong to the frame and go.  Elements that say what
 they are (``nav``, ``footer``, a class named ``ad``) go in any case, and the text of
 an ``article`` or ``main`` element stays, so that a copied article isn't taken for
-a frame.
+a frame.  Text outside such elements stays unless the neighbour shares it.
 """
 
 from __future__ import annotations
@@ -138,13 +138,10 @@ def common_lines(left: list[str], right: list[str]) -> set[int]:
 
 def main_text(blocks: list[tuple[str, bool]], near: list[tuple[str, bool]] | None) -> str:
     """What is left of a page without the frame it shares with the ``near`` page."""
-    lines = [line for line, in_article in blocks if in_article]
-    if not lines:
-        lines = [line for line, _ in blocks]
-        shared = common_lines(lines, [line for line, _ in near or []])
-        own = [line for i, line in enumerate(lines) if i not in shared]
-        lines = own or lines  # all shared: a copy of the page, not a frame
-    return "\n\n".join(lines)
+    lines = [line for line, _ in blocks]
+    shared = common_lines(lines, [line for line, _ in near or []])
+    own = [line for i, (line, in_article) in enumerate(blocks) if in_article or i not in shared]
+    return "\n\n".join(own or lines)  # all shared: a copy of the page, not a frame
 
 
 class Page:

@@ -32,10 +32,18 @@ def test_lines_of_the_nearest_page_go(spark):
     table = spark.createDataFrame(pages, "page_id long, url string, html string")
     found = {r.page_id: r.text for r in page_text.extract_text(table).collect()}
     assert found == {1: "first", 2: "second", 3: "Our site\n\nthird\n\nCall us", 4: "", 5: "", 6: "same",
-                     7: "same", 8: "same", None: "same"}
+                     7: "same", 8: "same\n\nx", None: "same"}
     assert page_text.extract_text(table.limit(0)).collect() == []
 
 
+def test_text_beside_an_article_element_stays(spark):
+    page = "<p>Our site</p><div>{0} story</div><article class='card'>Other news</article><p>Call us</p>"
+    table = spark.createDataFrame([(i, f"http://h/{i}", page.format(i)) for i in (1, 2)],
+                                  "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in page_text.extract_text(table).collect()}
+    assert found == {1: "1 story\n\nOther news", 2: "2 story\n\nOther news"}
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = {3: "aé", 1: "aé", 2: None, 4: "", 5: "q\r\n\r\nWARC/1.1\r\n", 6: "x" * 300_000}
     table = spark.createDataFrame([(i, f"http://h/{i} ", html) for i, html in pages.items()],
