@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
@@ -114,25 +114,22 @@ def text_blocks(html: str | None) -> list[tuple[str, bool]]:
 def common_lines(left: list[str], right: list[str]) -> set[int]:
     """Places in ``left`` of a longest common subsequence with ``right``.
 
-    A repeated line is matched with the repetition of the same rank, so the work
-    grows with the number of lines and not with its square.
+    Every repetition of a line is tried (Hunt-Szymanski), so the work grows with the
+    number of equal pairs of lines, which is small for lines that seldom repeat.
     """
-    def ranked(lines: list[str]) -> list[tuple[str, int]]:
-        seen: Counter = Counter()
-        return [(line, seen.update((line,)) or seen[line]) for line in lines]
-
-    places = {line: i for i, line in enumerate(ranked(right))}
-    ends, tails, before = [], [], {}
-    for i, line in enumerate(ranked(left)):
-        if line in places:
-            length = bisect_left(ends, places[line])
-            ends[length:length + 1] = [places[line]]
-            before[i] = tails[length - 1] if length else None
-            tails[length:length + 1] = [i]
-    found, at = set(), tails[-1] if tails else None
-    while at is not None:
+    places = defaultdict(list)
+    for place in reversed(range(len(right))):
+        places[right[place]].append(place)
+    ends, tails = [], []
+    for i, line in enumerate(left):
+        for place in places.get(line, ()):
+            length = bisect_left(ends, place)
+            ends[length:length + 1] = [place]
+            tails[length:length + 1] = [(i, tails[length - 1] if length else None)]
+    found, tail = set(), tails[-1] if tails else None
+    while tail is not None:
+        at, tail = tail
         found.add(at)
-        at = before[at]
     return found
 
 

@@ -21,6 +21,7 @@ def test_blocks_of_awkward_markup():
 def test_common_lines_are_the_longest():
     assert page_text.common_lines(list("abcxbz"), list("zabqxb")) == {0, 1, 3, 4}
     assert page_text.common_lines([], ["a"]) == set()
+    assert page_text.common_lines(["Home", "A", "Home"], ["A", "Home"]) == {1, 2}
 
 
 def test_lines_of_the_nearest_page_go(spark):
