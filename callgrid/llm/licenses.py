@@ -13,9 +13,12 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-# A sentence without any of these says nothing about a licence.
+# A sentence with any of these speaks of a licence, known or not.
 CUES = ("licens", "licenc", "copyright", "permission", "redistribut", "warrant", "liab",
         "public domain", "spdx", "endorse", "all rights reserved")
+# Every known licence sentence without a cue has one of these.
+HINTS = ("gpl", "creative commons", "cc by", "cc attribution", "cc0", "apache", "bsd", "mpl 2", "mpl2",
+         "mpl v", "mplv", "is provided", "applicable law", "copy of the gnu")
 
 # Identifier and pattern (over the normal form) of each known licence sentence.
 SENTENCES = [
@@ -108,8 +111,8 @@ RULES = [
 UNKNOWN = "unknown"
 
 
-def has_cue(text: Column) -> Column:
-    return reduce(lambda a, b: a | b, (F.contains(text, F.lit(cue)) for cue in CUES))
+def has_any(text: Column, parts: tuple[str, ...]) -> Column:
+    return reduce(lambda a, b: a | b, (F.contains(text, F.lit(part)) for part in parts))
 
 
 def license_sentences(text: Column) -> Column:
@@ -118,8 +121,13 @@ def license_sentences(text: Column) -> Column:
     plain = F.regexp_replace(lowered, r"[^a-z0-9.;!?\n]+", " ")
     sentences = F.transform(F.split(plain, r"[.;!?]+(?=\s|$)|\n\s*\n"),
                             lambda s: F.trim(F.regexp_replace(s, r"[\s;!?]+", " ")))
+    known = "|".join(f"(?:{pattern})" for _, pattern in SENTENCES)
     none = F.array().cast("array<string>")
-    return F.when(has_cue(lowered), F.filter(sentences, has_cue)).otherwise(none)
+    # As an array's element, the flattened text is computed once and not for every part.
+    flat = F.array(F.regexp_replace(lowered, r"[^a-z0-9.]+", " "))
+    return F.when(F.exists(flat, lambda t: has_any(t, CUES + HINTS)), F.filter(
+        sentences, lambda s: has_any(s, CUES) | has_any(s, HINTS) & F.regexp_like(s, F.lit(known))
+    )).otherwise(none)
 
 
 def sentence_identifier(sentence: Column) -> Column:

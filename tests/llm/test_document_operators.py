@@ -41,6 +41,25 @@ def test_license_rules_use_up_sentences(spark):
     assert found == {1: (["MIT"], 0), 2: (["MIT", "CC-BY-NC-4.0"], 0), 3: ([], 1), 4: ([], 0), 5: ([], 0)}
 
 
+def test_licenses_named_without_further_words(spark):
+    # Licence statements written for the test.
+    texts = {
+        "Released under GPLv3.": "GPL-3.0", "GPL v2": "GPL-2.0", "LGPLv3": "LGPL-3.0", "LGPL 2.1": "LGPL-2.1",
+        "Under the AGPL.": "AGPL-3.0", "CC-BY-SA 4.0": "CC-BY-SA-4.0", "CC BY-NC\n3.0": "CC-BY-NC-3.0",
+        "Creative Commons Attribution 4.0 International": "CC-BY-4.0", "CC0": "CC0-1.0",
+        "Creative\nCommons Zero": "CC0-1.0", "MPL 2.0": "MPL-2.0", "Apache 2.0": "Apache-2.0",
+        "BSD-3-Clause": "BSD-3-Clause", "2-clause BSD": "BSD-2-Clause",
+        "Released into the public\ndomain.": "Unlicense"}
+    docs = spark.createDataFrame([(t, f"Prose. {t}") for t in [*texts, "An Apache helicopter."]],
+                                 "doc_id string, text string")
+    found = {r.doc_id: (r.licenses, r.n_unknown) for r in licenses.scan_licenses(docs).collect()}
+    assert found == {**{t: ([name], 0) for t, name in texts.items()}, "An Apache helicopter.": ([], 0)}
+    docs = spark.createDataFrame([(1, "Unless required by applicable law or agreed to in writing. It is so. The "
+                                      "work is provided as is. You should have received a copy of the GNU text.")],
+                                 "doc_id long, text string")
+    assert licenses.scan_licenses(docs).first().sentence_ids == ["unless-required", "as-is", "gnu-copy"]
+
+
 def test_language_held_out(spark):
     letters = {"aa": "abcde", "bb": "defgh"}
     rows = [(i, sentence(i, 12, chars), lang) for i in range(40) for lang, chars in letters.items()]
