@@ -12,6 +12,9 @@ Each module holds one operator over DataFrames of documents or web pages:
 * ``warc``            - web archives: a data source and a writer
 * ``language``        - language of each document
 * ``fingerprints``    - similarity digests of improbable features
+* ``hard_negatives``  - near rows of other labels, for training embeddings
+* ``chat_format``     - conversations as training texts that read back the same
+* ``chat_repair``     - cheapest edits that restore the turns of a conversation
 
 ``queries`` applies each of them to the stored tables.
 """

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callgrid.llm import (
-    contamination, fingerprints, language, licenses, mixing, near_duplicates, page_text, quality,
-    shards, warc,
+    chat_format, chat_repair, contamination, fingerprints, language, licenses, mixing, near_duplicates,
+    page_text, quality, shards, warc,
 )
 from callgrid.llm.sampling import is_held_out
 from callgrid.llm.staging import staged
@@ -88,3 +88,36 @@ def document_fingerprints(spark: SparkSession, table_dir: str) -> DataFrame:
 def archived_pages(spark: SparkSession, table_dir: str) -> DataFrame:
     """The archive record of every web page, as read back from the archives."""
     return warc.archived(read_table(spark, table_dir, "pages"))
+
+
+def chat_digests(conversations: DataFrame) -> DataFrame:
+    """What every conversation reads back as from its formatted text, in short.
+
+    ``turns_sha256`` digests the roles and texts of all turns, ``loss_sha256`` what a model
+    is trained to write.
+    """
+    chats = chat_format.format_chats(conversations).withColumn("formatted", chat_format.formatted_text())
+    read = chats.select("conv_id", "formatted", chat_format.parsed(F.col("formatted")).alias("turns"),
+                        chat_format.trained_text().alias("trained"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"), F.sha2("trained", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"))
+
+
+def repair_digests(conversations: DataFrame, conv_ids: DataFrame) -> DataFrame:
+    """Faults, cheapest edits and a digest of the repaired turns for each of ``conv_ids``.
+
+    A conversation of which no turn is left has no faults and needs no edits.
+    """
+    plans, turns = chat_repair.repair_chats(conversations)
+    lines = F.sort_array(F.collect_list(F.struct("position", F.concat("role", F.lit(":"), "text").alias("line"))))
+    texts = turns.groupBy("conv").agg(F.array_join(F.transform(lines, lambda t: t["line"]), "\n").alias("repaired"))
+    wanted = conv_ids.select(F.struct("conv_id").alias("conv")).distinct()
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return wanted.join(plans, "conv", "left").join(texts, "conv", "left").select(
+        "conv.conv_id", *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts),
+        F.coalesce("edits", F.lit("")).alias("audit"),
+        F.sha2(F.coalesce("repaired", F.lit("")), 256).alias("repaired_sha256"))
