@@ -41,6 +41,12 @@ def minute_floor(ts) -> Column:
                                 F.hour(ts), F.minute(ts), F.lit(0))
 
 
+def hour_floor(ts) -> Column:
+    """The clock hour holding ``ts``: minutes, seconds and fractions cleared."""
+    ts = _col(ts)
+    return F.make_timestamp_ntz(F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+
+
 def minute_after(ts) -> Column:
     """Start of the minute after the one holding ``ts``.
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from callgrid.operators import aggregates, joins
 from callgrid.operators.shaping import key_by, map_values
@@ -94,6 +94,56 @@ def kind_price_counts_in_orders(spark: SparkSession, table_dir: str) -> DataFram
     return aggregates.value_counts_by(order_lines(spark, table_dir), "kind", "price")
 
 
+def menu_key(kind: str | Column) -> Column:
+    """A kind without surrounding spaces and in capitals, as typed and stored kinds are matched."""
+    return F.upper(F.trim(kind))
+
+
+def kinds_ordered_together(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How many orders hold both of two kinds, and how that compares with chance (``lift``).
+
+    Kinds are made distinct per order first, so an order has at most as many as there are
+    kinds, and each pair once.
+    """
+    lines = order_lines(spark, table_dir).select("order_id", menu_key("kind").alias("kind"))
+    orders = lines.groupBy("order_id").agg(F.sort_array(
+        F.collect_set(F.when(F.col("kind") != "", F.col("kind")))).alias("kinds"))
+    first = orders.select("kinds", F.posexplode("kinds").alias("place", "kind_a"))
+    pairs = (first.select("kind_a", F.explode(F.slice("kinds", F.col("place") + 2, F.size("kinds"))).alias("kind_b"))
+             .groupBy("kind_a", "kind_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    held = orders.select(F.explode("kinds").alias("kind")).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    n_all = orders.agg(F.count(F.lit(1)).alias("n_all"))
+    a = held.select(F.col("kind").alias("kind_a"), F.col("n").alias("n_a"))
+    b = held.select(F.col("kind").alias("kind_b"), F.col("n").alias("n_b"))
+    chance = F.col("n_a").cast("double") * F.col("n_b")
+    # One row with the number of orders goes to every pair.
+    return pairs.join(a, "kind_a").join(b, "kind_b").join(F.broadcast(n_all)).select(
+        "kind_a", "kind_b", "n_orders", (F.col("n_orders") * F.col("n_all") / chance).alias("lift"))
+
+
+def sales_by_menu_row(menu_df: DataFrame, lines: DataFrame) -> DataFrame:
+    """Lines, orders, revenue and lines below the list price, per menu row.
+
+    A line counts for every menu row that it matches by ``menu_key``.  Menu rows without
+    sales have zeros; a row with a null kind has the lines that match none, if there are any.
+    """
+    listed = menu_df.select(menu_key("kind").alias("key"), F.col("kind").alias("menu_kind"),
+                            F.col("price").alias("list_price"))
+    sold = lines.select("order_id", "price", menu_key("kind").alias("key")).join(listed, "key", "left")
+    sales = sold.groupBy(F.col("menu_kind").alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_lines"), F.count_distinct("order_id").alias("n_orders"),
+        F.coalesce(F.sum("price"), F.lit(0.0)).alias("revenue"),
+        F.count_if(F.col("price") < F.col("list_price")).alias("n_below_list"))
+    unsold = menu_df.select("kind").join(sales, "kind", "left_anti").select(
+        "kind", *(F.lit(0).cast(t).alias(c) for c, t in sales.dtypes[1:]))
+    return sales.unionByName(unsold)
+
+
+def menu_sales_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Sales per menu kind from order lines as typed at the till, unmatched lines in a row of their own."""
+    return sales_by_menu_row(menu(spark, table_dir), order_lines(spark, table_dir))
+
+
 def prices_by_kind(lines: DataFrame) -> DataFrame:
     """Per kind: every line's price in one sorted array (nulls first) and its length.
 

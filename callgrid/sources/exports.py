@@ -115,21 +115,21 @@ def quarantine(lines: DataFrame) -> DataFrame:
     return quarantine_of(parsed_lines(lines))
 
 
-def csv_records(lines: DataFrame) -> DataFrame:
+def csv_records(lines: DataFrame, *keep: str) -> DataFrame:
     """The records a CSV reader with a header yields from the stored files.
 
     Mirrors ``sources.files.read_calls_csv``: each file's first line (the
     header, line 1) and blank lines are skipped, repeated headers mid-file
     are records, fields follow CSV quoting and bind by position, and times
     are strictly parsed.  Blank means only characters up to U+0020, as the
-    CSV reader trims.
+    CSV reader trims.  ``keep`` names input columns to carry along.
     """
-    text = lines.select("line_no", strip_cr("line").alias("_text"))
-    parsed = text.select("line_no", "_text", F.from_csv(
+    text = lines.select(F.col("line_no").alias("_no"), *keep, strip_cr("line").alias("_text"))
+    parsed = text.select("_no", *keep, "_text", F.from_csv(
         "_text", CALL_CSV_SCAN_SCHEMA.simpleString(), CALL_CSV_OPTIONS).alias("r"))
-    is_record = (F.col("line_no") != 1) & ~F.col("_text").rlike(r"^[\x00-\x20]*\z")
-    records = keep_rows(parsed, is_record, "r").select("r.*")
-    return type_call_fields(records)
+    is_record = (F.col("_no") != 1) & ~F.col("_text").rlike(r"^[\x00-\x20]*\z")
+    records = keep_rows(parsed, is_record, *keep, "r").select(*keep, "r.*")
+    return type_call_fields(records, *keep)
 
 
 def with_file_date(df: DataFrame) -> DataFrame:

@@ -59,9 +59,10 @@ def read_lines(spark: SparkSession, path) -> DataFrame:
     return spark.read.text(path)
 
 
-def type_call_fields(records: DataFrame) -> DataFrame:
-    """Turn the text fields of call records into typed columns."""
+def type_call_fields(records: DataFrame, *keep: str) -> DataFrame:
+    """Turn the text fields of call records into typed columns, after the ``keep`` ones."""
     return records.select(
+        *keep,
         parse_time("start_time").alias("start_time"),
         parse_time("end_time").alias("end_time"),
         F.col("source"),
