@@ -28,10 +28,13 @@ from callgrid.llm.words import mix, shingles
 # share a table with a probability of 0.9994.
 KEYS, HASHES = 8, 2
 CHUNK = 1 << 16
-# Rounds of comparisons within the MinHash tables, before rare shingles replace them.
-TABLE_ROUNDS = 2
+# Rounds of comparisons within the MinHash tables, before rare shingles replace them.  One
+# links most copies; further ones would mostly compare unlike sets that share a passage.
+TABLE_ROUNDS = 1
 # Counters for how many sets have a shingle; shingles may share one.
 COUNTERS = 1 << 20
+# Heads of a key in one round: four times as many as in the round before, up to this many.
+MOST_HEADS = 256
 
 
 def half_keys(members: np.ndarray, seed: int = 1) -> np.ndarray:
@@ -152,7 +155,7 @@ def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     that they aren't connected with, and could be similar to, are compared with
     them.  Then the heads are done.  So groups of similar sets cost one comparison
     for each set, however many they are.  Heads are taken from different components,
-    and four times as many in each round.  Rounds go on until no key has a pair
+    and more of them in each round.  Rounds go on until no key has a pair
     left to compare.
     """
     groups = members.select(F.col("id").alias("node"), F.col("id").alias("component")).where(F.lit(False))
@@ -165,7 +168,7 @@ def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
                  .withColumn("component", F.coalesce("component", "id")).withColumn("spare", spare))
         order = F.col("id") if turn < TABLE_ROUNDS else F.col("n")
-        bucket = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(4 ** turn))
+        bucket = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(min(4 ** turn, MOST_HEADS)))
         heads = (named.groupBy("table_key", bucket.alias("bucket")).agg(
             F.min(F.struct(order.alias("order"), "id", "n", "rest", "spare", "component")).alias("head"),
             F.min("component").alias("low"), F.max("component").alias("high"),
