@@ -2,9 +2,9 @@
 
 Every source gets a budget of words.  The documents of a source are counted by
 exact length, and the budget is fitted on these counts alone: whole passes over
-the source first, then an even share of every length, and for the words that are
-left a subset-sum over the documents not yet taken.  Which documents of a length
-are taken is decided by a seeded hash.
+the source first, then a subset-sum over the lengths.  Of larger budgets, an even
+share of every length is taken before, which leaves the last words to the
+subset-sum.  Which documents of a length are taken is decided by a seeded hash.
 """
 
 from __future__ import annotations
@@ -71,24 +71,29 @@ def subset_sum(lengths: list[int], counts: list[int], budget: int) -> list[int]:
 
 
 def fit_budget(lengths: np.ndarray, counts: np.ndarray, target: float,
-               exact_below: int = 1 << 16) -> tuple[int, np.ndarray]:
-    """Whole passes over all documents, and further documents to take per length."""
+               last_words: int = 1 << 16) -> tuple[int, np.ndarray]:
+    """Whole passes over all documents, and further documents to take per length.
+
+    The subset-sum fits the ``last_words`` of the budget at least.  Before it, the longest
+    documents are dealt with first: no more are left out than shorter ones can make up for.
+    """
     total = int((lengths * counts).sum())
     if not total:
         return 0, np.zeros_like(counts)
     passes, budget = divmod(int(round(target)), total)
-    extra = np.array([c * budget // total for c in counts.tolist()], np.int64)
-    budget -= int((lengths * extra).sum())
+    extra, left, shorter = np.zeros_like(counts), max(0, budget - last_words), total
     for i in np.argsort(-lengths, kind="stable"):
-        if budget <= exact_below:
-            break
-        if length := int(lengths[i]):
-            # No more than needed: the choice among the last words is exact.
-            taken = min(int(counts[i] - extra[i]), budget // length, -((exact_below - budget) // length))
-            extra[i] += taken
-            budget -= taken * length
-    budget = min(budget, int((lengths * (counts - extra)).sum()), exact_below)
-    return passes, extra + subset_sum(lengths.tolist(), (counts - extra).tolist(), budget)
+        length, n = int(lengths[i]), int(counts[i])
+        if length and left > 0:
+            shorter -= length * n
+            share, needed = n * budget // total, -((shorter - left) // length)
+            extra[i] = min(max(share, needed), n, (left + last_words) // length)
+            left -= length * int(extra[i])
+    budget = min(budget, total) - int((lengths * extra).sum())
+    # In a seeded order, so that the last words don't all come from short documents.
+    order = np.random.default_rng(0).permutation(len(lengths))
+    extra[order] += subset_sum(lengths[order].tolist(), (counts - extra)[order].tolist(), budget)
+    return passes, extra
 
 
 def _fit_source(histogram: pd.DataFrame) -> pd.DataFrame:

@@ -156,6 +156,28 @@ def test_budget_is_filled_beside_a_very_long_document():
     assert passes == 0 and (extra <= counts).all() and (lengths * extra).sum() == 1_000_000
 
 
+def test_small_sources_are_filled_as_far_as_possible():
+    draw = random.Random(8)
+    for _ in range(100):
+        lengths = draw.sample(range(1, 40), 4) + [draw.randint(200, 900)]
+        counts = [draw.randint(0, 3) for _ in lengths[1:]] + [1]
+        total = sum(map(int.__mul__, lengths, counts))
+        target = draw.randint(0, 2 * total)
+        passes, extra = mixing.fit_budget(np.array(lengths), np.array(counts), target)
+        sums = (sum(map(int.__mul__, lengths, k)) for k in itertools.product(*(range(c + 1) for c in counts)))
+        taken = passes * total + int((np.array(lengths) * extra).sum())
+        assert (extra <= counts).all() and passes == target // total
+        assert taken == passes * total + max(s for s in sums if s <= target % total)
+
+
+@pytest.mark.parametrize("lengths, counts, target, taken", [
+    ([100, 5000], [10, 1], 5500, 5500), ([5480, 171_504], [4, 1], 173_443, 171_504),
+    ([90, 100, 70_000, 400_000], [5000, 5000, 9, 3], 1_100_000, 1_100_000)])
+def test_long_documents_are_taken_if_short_ones_do_not_suffice(lengths, counts, target, taken):
+    passes, extra = mixing.fit_budget(np.array(lengths), np.array(counts), target)
+    assert passes == 0 and (extra <= counts).all() and (np.array(lengths) * extra).sum() == taken
+
+
 def test_mix_meets_its_targets(spark):
     rows = [(i, s, 5 + i % 17) for i, s in enumerate("aaaaaaaabbbbcc" * 20)] + [(999, None, 30)]
     docs = spark.createDataFrame(rows, "doc_id long, source string, size long")
