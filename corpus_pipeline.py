@@ -15,26 +15,42 @@ from callgrid.llm.staging import staged
 from callgrid.sources.tables import read_table
 
 N_SHARDS = 40
+ROW = "pipeline_row"
+
+
+def numbered(docs: DataFrame) -> DataFrame:
+    """The documents with a number for each row, in a written table, so that it stays the same.
+
+    Stages that compare documents remove rows by this number: ids may repeat or be null.
+    """
+    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drops documents whose language can't be told: those without any letter."""
-    found = language.identified(F.col("text"), language.fit(docs))
-    return docs.where(found["lang_pred"] != language.UNDETERMINED)
+    """Names the language of unlabelled documents, and drops those without any letter.
+
+    In a corpus without any label no language can be learnt, and all with a letter stay.
+    """
+    model = language.fit(docs)
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn(ROW, language.identified(F.col("text"), model))
+    named = found.where(F.col(ROW)["lang_pred"] != language.UNDETERMINED)
+    return named.withColumn("lang", F.coalesce("lang", F.col(ROW)["lang_pred"])).drop(ROW)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Keeps one document of each group with nearly equal wording."""
-    groups = near_duplicates.near_duplicates(docs)
-    repeats = groups.where(~F.col("kept")).select("doc_id")
-    return docs.join(repeats, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    repeats = near_duplicates.near_duplicates(rows, key=ROW).where(~F.col("kept")).select(ROW)
+    return rows.join(repeats, ROW, "left_anti").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drops documents that quote benchmark items at length."""
-    found = contamination.contamination(docs, read_table(spark, table_dir, "benchmark"))
-    spoilt = found.where("contaminated").select("doc_id")
-    return docs.join(spoilt, "doc_id", "left_anti").select(*docs.columns)
+    rows = numbered(docs)
+    found = contamination.contamination(rows, read_table(spark, table_dir, "benchmark"), key=ROW)
+    return rows.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
