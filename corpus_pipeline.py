@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from callgrid.llm import contamination, language, mixing, near_duplicates, shards
 from callgrid.llm.staging import staged
+from callgrid.sources.exports import keep_rows
 from callgrid.sources.tables import read_table
 
 N_SHARDS = 40
@@ -34,9 +35,10 @@ def identify_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> D
     model = language.fit(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn(ROW, language.identified(F.col("text"), model))
-    named = found.where(F.col(ROW)["lang_pred"] != language.UNDETERMINED)
-    return named.withColumn("lang", F.coalesce("lang", F.col(ROW)["lang_pred"])).drop(ROW)
+    found = language.identified(F.col("text"), model)["lang_pred"]
+    named = [F.coalesce("lang", found).alias("lang") if c == "lang" else F.col(c) for c in docs.columns]
+    # As one step, so that each text is judged once for both the choice and the name.
+    return keep_rows(docs, found != language.UNDETERMINED, *named)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
