@@ -38,7 +38,11 @@ def expand_minutes(df: DataFrame, *keep: str, start: str = "start_time",
     day, and each into its minutes, so a call of many years needs no array of
     all its minutes.
     """
-    bounds = df.select(*keep, minute_floor(start).alias("_lo"), minute_after(end).alias("_hi"))
+    return _each_minute(df.select(*keep, minute_floor(start).alias("_lo"), minute_after(end).alias("_hi")), out, *keep)
+
+
+def _each_minute(bounds: DataFrame, out: str, *keep: str) -> DataFrame:
+    """Every minute from ``_lo`` to ``_hi``, both included."""
     days = F.when(F.col("_hi") >= F.col("_lo"),
                   F.sequence(F.col("_lo"), F.col("_hi"), F.expr("INTERVAL 1 DAY")))
     stretches = bounds.select(*keep, "_hi", F.explode(days).alias("_from"))
@@ -134,10 +138,7 @@ def concurrency_histogram(df: DataFrame, start: str = "start_time",
     widens the per-minute load.
     """
     bounds = df.select(minute_floor(start).alias("_lo"), minute_floor(end).alias("_hi"))
-    minutes_held = F.when(F.col("_hi") >= F.col("_lo"),
-                          F.sequence(F.col("_lo"), F.col("_hi"), one_minute()))
-    expanded = bounds.select(F.explode(minutes_held).alias("minute_ts"))
-    return expanded.groupBy("minute_ts").agg(F.count(F.lit(1)).alias("n_calls"))
+    return _each_minute(bounds, "minute_ts").groupBy("minute_ts").agg(F.count(F.lit(1)).alias("n_calls"))
 
 
 def duration_percentiles_per_group(df: DataFrame, group: str, start: str = "start_time",

@@ -8,16 +8,13 @@ each task, so that code costs one row per task before the shuffle.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from callgrid.operators import aggregates, joins
 from callgrid.plans import subscribers as subs
+from callgrid.plans.notes import Notes
 from callgrid.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # Price threshold of the above-15 reports.
 THRESHOLD = 15
 
@@ -91,26 +88,40 @@ def listings_with_index(lst: DataFrame, index: DataFrame) -> DataFrame:
     return joins.join_on(lst, index, "zip").select("zip", "street", "price", "price_index")
 
 
+def run_dataframe_notes(spark: SparkSession, table_dir: str) -> Notes:
+    """Previews of filters and aggregates over subscribers, locations and listings.
+
+    The result has the listings joined to the zip index.
+    """
+    notes = Notes(result=listings_with_index(listings(spark, table_dir), zip_index(spark, table_dir)))
+    for name, query in {
+        "subscribers": subs.subscribers,
+        "locations of one id": subs.locations_for_subscriber,
+        "locations at or above a bound": subs.locations_at_least,
+        "subscribers below a bound": subs.subscribers_below,
+        "subscribers with one name": subs.subscribers_named,
+        "locations per id": subs.locations_per_subscriber,
+        "highest price per zip": max_price_by_zip,
+        "mean price per zip": avg_price_by_zip,
+        "sum above 15 per zip": sum_price_above_15_by_zip,
+    }.items():
+        notes.add(name, query(spark, table_dir))
+    return notes
+
+
 def dataframe_notes(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Listings joined to the zip index, after a walk through filters and aggregates.
+    """Listings joined to the zip index, after a walk through filters and aggregates."""
+    return run_dataframe_notes(spark, table_dir).result
+
+
+def listing_price_ranks(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each priced listing with how many of its zip are cheaper, and how many there are.
 
-    Logs previews of: subscribers with their nested plan record; locations of
-    one id and of ids at or above a bound; subscribers below a bound and with
-    one exact name; location rows per id; highest and mean price per zip; the
-    above-15 sums in zip order.  Returns listings joined to the zip index.
+    Listings are counted per zip and price first, so no task sorts all listings of a zip.
     """
-    def show(label: str, df: DataFrame, n: int = 20) -> None:
-        log.info("%s: %s", label, df.limit(n).collect())
-
-    subscribers_df = subs.subscribers(spark, table_dir)
-    log.info("subscribers schema: %s", subscribers_df.schema.simpleString())
-    show("subscribers", subscribers_df)
-    show("locations of one id", subs.locations_for_subscriber(spark, table_dir))
-    show("locations at or above a bound", subs.locations_at_least(spark, table_dir))
-    show("subscribers below a bound", subs.subscribers_below(spark, table_dir))
-    show("subscribers with one name", subs.subscribers_named(spark, table_dir))
-    show("locations per id", subs.locations_per_subscriber(spark, table_dir))
-    show("highest price per zip", max_price_by_zip(spark, table_dir))
-    show("mean price per zip", avg_price_by_zip(spark, table_dir))
-    show("sum above 15 per zip", sum_price_above_15_by_zip(spark, table_dir))
-    return listings_with_index(listings(spark, table_dir), zip_index(spark, table_dir))
+    rows = read_table(spark, table_dir, "listings").where("zip IS NOT NULL AND price IS NOT NULL")
+    counts = rows.groupBy("zip", "price").agg(F.count(F.lit(1)).alias("n"))
+    of_zip = Window.partitionBy("zip")
+    ranks = counts.select("zip", "price", (F.sum("n").over(of_zip.orderBy("price")) - F.col("n")).alias("n_cheaper"),
+                          F.sum("n").over(of_zip).alias("n_listings"))
+    return rows.join(ranks, ["zip", "price"]).select("street", "zip", "price", "n_cheaper", "n_listings")

@@ -10,18 +10,18 @@ fed with pre-aggregated, one-row-per-key inputs.
 
 from __future__ import annotations
 
-import logging
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from callgrid.functions.tarifs import tarif_name
+from callgrid.functions.tarifs import TARIF_NAMES, tarif_name
 from callgrid.operators import joins, layout
 from callgrid.operators.ranking import top_k
 from callgrid.operators.shaping import conform, flatten_struct
+from callgrid.plans.notes import Notes
+from callgrid.session import fresh_dir
 from callgrid.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 KEY = "subscriber_id"
 
 # Default parameters of the filter reports: one corporate subscriber, and
@@ -186,11 +186,6 @@ def subscribers_named(spark: SparkSession, table_dir: str, name: str = DEFAULT_N
 
 # --- layouts -----------------------------------------------------------------
 
-def _logged_layout(df: DataFrame, what: str) -> None:
-    for row in layout.partition_summary(df, KEY).orderBy("partition").collect():
-        log.info("%s partition %s", what, row.asDict())
-
-
 def partition_locations_by_range(spark: SparkSession, table_dir: str, n: int = 3) -> DataFrame:
     """Location rows in ``n`` cached partitions of ordered, disjoint id ranges."""
     return layout.cached(layout.by_range(locations(spark, table_dir), KEY, n))
@@ -206,41 +201,84 @@ def upper_locations(df: DataFrame) -> DataFrame:
     return df.select(KEY, F.upper("location").alias("location_upper"))
 
 
-def location_partition_notes(spark: SparkSession, table_dir: str, n: int = 3) -> DataFrame:
-    """Range and hash layouts of the locations, cached, with upper-cased names.
+def run_location_partition_notes(locs: DataFrame, n: int = 3) -> Notes:
+    """Range and hash layouts of the locations, both cached, with upper-cased names.
 
-    Both layouts are logged partition by partition (rows, key range, keys);
-    the result is the hash layout with names upper-cased, which keeps the
-    layout because it changes values only.
+    Both are described partition by partition (rows, key range, keys).  The result is the
+    hash layout with names upper-cased, which keeps the layout because it changes values
+    only.  ``release`` gives up both cached layouts.
     """
-    ranged = partition_locations_by_range(spark, table_dir, n)
-    _logged_layout(ranged, "range")
-    hashed = partition_locations_by_hash(spark, table_dir, n)
-    _logged_layout(hashed, "hash")
-    log.info("range layout, upper-cased: %s", upper_locations(ranged).limit(20).collect())
-    return upper_locations(hashed)
+    ranged, hashed = (layout.cached(f(locs, KEY, n)) for f in (layout.by_range, layout.by_hash))
+    notes = Notes(result=upper_locations(hashed), cached=[ranged, hashed])
+    for name, table in (("range", ranged), ("hash", hashed)):
+        notes.add(f"{name} partitions", layout.partition_summary(table, KEY).orderBy("partition"))
+    notes.add("range layout, upper-cased", upper_locations(ranged))
+    return notes
+
+
+def location_partition_notes(spark: SparkSession, table_dir: str, n: int = 3) -> DataFrame:
+    """Locations in ``n`` hash partitions with upper-cased names, after both layouts were described."""
+    notes = run_location_partition_notes(locations(spark, table_dir), n)
+    notes.release()
+    return notes.result
 
 
 # --- whole jobs --------------------------------------------------------------
 
-def run_tarif_join_notes(subs: DataFrame, locs: DataFrame) -> DataFrame:
+def run_tarif_join_notes(subs: DataFrame, locs: DataFrame) -> Notes:
     """Count both tables, join them every way, return subscribers without location.
 
-    Each join's size is logged; the joins are counted, not collected.
+    The joins are counted, not collected.
     """
-    log.info("subscribers: %d, locations: %d", subs.count(), locs.count())
-    flat = flat_subscribers(subs)
-    log.info("locations join subscribers: %d", joins.join_on(locs, flat, KEY).count())
-    log.info("subscribers join locations: %d", joins.join_on(flat, locs, KEY).count())
-    log.info("subscribers right outer join locations: %d",
-             joins.join_on(flat, locs, KEY, "right").count())
-    log.info("subscribers left outer join locations: %d",
-             joins.keep_all_left(flat, locs, KEY).count())
-    log.info("locations left outer join subscribers: %d",
-             joins.keep_all_left(locs, flat, KEY).count())
-    return subscribers_without_location(subs, locs)
+    notes, flat = Notes(result=subscribers_without_location(subs, locs)), flat_subscribers(subs)
+    notes.add("subscribers", subs.count())
+    notes.add("locations", locs.count())
+    notes.add("locations join subscribers", joins.join_on(locs, flat, KEY).count())
+    notes.add("subscribers join locations", joins.join_on(flat, locs, KEY).count())
+    notes.add("subscribers right outer join locations", joins.join_on(flat, locs, KEY, "right").count())
+    notes.add("subscribers left outer join locations", joins.keep_all_left(flat, locs, KEY).count())
+    notes.add("locations left outer join subscribers", joins.keep_all_left(locs, flat, KEY).count())
+    return notes
 
 
 def tarif_join_notes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Subscribers who use their plan nowhere, after the full join walk-through."""
-    return run_tarif_join_notes(subscribers(spark, table_dir), locations(spark, table_dir))
+    return run_tarif_join_notes(subscribers(spark, table_dir), locations(spark, table_dir)).result
+
+
+@dataclass
+class SubscriberProfiles:
+    """One row per subscriber, and the register's rows that contradict each other."""
+
+    profiles: DataFrame
+    to_review: DataFrame
+
+
+def run_subscriber_profiles(subs: DataFrame, locs: DataFrame, review_path: str) -> SubscriberProfiles:
+    """Merge repeated register rows, count each subscriber's places, write contradictions apart.
+
+    Names and places are compared in capitals without surrounding spaces.  A name or plan
+    code is given if a subscriber's rows agree on it.  Smallest and largest value show
+    whether they do, so no task gathers the rows of one id.
+    """
+    def cleaned(text):
+        return F.nullif(F.upper(F.trim(text)), F.lit(""))
+
+    values = subs.select(KEY, cleaned("tarif.name").alias("name"),
+                         F.when(F.col("tarif.tarif").isin(*TARIF_NAMES), F.col("tarif.tarif")).alias("code"))
+    ends = values.groupBy(KEY).agg(*(f(c).alias(f"{f.__name__}_{c}") for c in ("name", "code") for f in (F.min, F.max)))
+    two_names, two_codes = (F.coalesce(F.col(f"min_{c}") != F.col(f"max_{c}"), F.lit(False)) for c in ("name", "code"))
+    merged = ends.select(KEY, F.when(~two_names, F.col("min_name")).alias("name"),
+                         F.when(~two_codes, F.col("min_code")).alias("tarif_code"),
+                         (two_names | two_codes).alias("is_contradictory"))
+    places = (locs.select(KEY, cleaned("location").alias("place")).where("place IS NOT NULL").distinct()
+              .groupBy(KEY).agg(F.count(F.lit(1)).alias("n_places")))
+    profiles = merged.join(places, KEY, "left").withColumn("n_places", F.coalesce("n_places", F.lit(0)))
+    subs.join(merged.where("is_contradictory").select(KEY), KEY, "left_semi").write.parquet(review_path)
+    return SubscriberProfiles(profiles, subs.sparkSession.read.parquet(review_path))
+
+
+def subscriber_profiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Name, plan code and number of places of each subscriber, and whether the register contradicts itself."""
+    return run_subscriber_profiles(subscribers(spark, table_dir), locations(spark, table_dir),
+                                   fresh_dir(spark, "subscribers-to-review")).profiles

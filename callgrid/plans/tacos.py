@@ -7,16 +7,13 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from callgrid.operators import aggregates, joins
 from callgrid.operators.shaping import key_by, map_values
+from callgrid.plans.notes import Notes
 from callgrid.sources.tables import read_table
 
-log = logging.getLogger(__name__)
-
 # The price looked up in the menu by default.
 DEFAULT_PRICE = 2.25
 
@@ -156,23 +153,20 @@ def prices_by_kind(lines: DataFrame) -> DataFrame:
                                           count_name="n_lines")
 
 
-def run_taco_order_notes(menu_df: DataFrame, lines: DataFrame) -> DataFrame:
-    """Menu and order totals, menu grouped by price, lines gathered by kind.
+def run_taco_order_notes(menu_df: DataFrame, lines: DataFrame) -> Notes:
+    """Menu and order totals, menu grouped by price, lines mapped to their kind and gathered by it.
 
-    Logs the menu total, the menu grouped by price, the menu rows at the
-    default price, the order total and a preview of lines mapped to their
-    kind; returns the prices of every line per kind.
+    The result has the prices of every line per kind; grouped and mapped rows are previews.
     """
-    log.info("menu total: %s", aggregates.total(menu_df, "price").first()[0])
-    log.info("menu by price: %s", kinds_by_price(menu_df).collect())
-    log.info("menu at %s: %s", DEFAULT_PRICE,
-             menu_df.where(F.col("price") == DEFAULT_PRICE).collect())
-    log.info("order total: %s", aggregates.total(lines, "price").first()[0])
-    mapped = map_values(keyed_lines(lines), "kind", F.col("line.kind"))
-    log.info("lines mapped to kind: %s", mapped.limit(20).collect())
-    return prices_by_kind(lines)
+    notes = Notes(result=prices_by_kind(lines))
+    notes.add("menu total", aggregates.total(menu_df, "price").first()[0])
+    notes.add("menu by price", kinds_by_price(menu_df))
+    notes.add("menu at default price", menu_df.where(F.col("price") == DEFAULT_PRICE))
+    notes.add("order total", aggregates.total(lines, "price").first()[0])
+    notes.add("lines mapped to kind", map_values(keyed_lines(lines), "kind", F.col("line.kind")))
+    return notes
 
 
 def taco_order_notes(spark: SparkSession, table_dir: str) -> DataFrame:
     """Every line's price per kind as typed, after the menu and order walk-through."""
-    return run_taco_order_notes(menu(spark, table_dir), order_lines(spark, table_dir))
+    return run_taco_order_notes(menu(spark, table_dir), order_lines(spark, table_dir)).result
