@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings a production session should carry.  They are suggestions for
 # callers building their own session; library functions never change a
@@ -70,3 +70,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the session's shared checkpoint root."""
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def staged(table: DataFrame, purpose: str) -> DataFrame:
+    """Write ``table`` once as Parquet and return a reader of the written files.
+
+    Later steps start from the files, so a lost executor costs no more than its
+    running tasks, and nothing upstream is computed twice.
+    """
+    path = fresh_dir(table.sparkSession, purpose)
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
