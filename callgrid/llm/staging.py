@@ -4,19 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from callgrid.session import fresh_dir
+from callgrid.session import staged
 
-
-def staged(table: DataFrame, purpose: str) -> DataFrame:
-    """Write ``table`` once as Parquet and return a reader of the written files.
-
-    Later steps start from the files, so a lost executor costs no more than its
-    running tasks, and nothing upstream is computed twice.
-    """
-    spark = table.sparkSession
-    path = fresh_dir(spark, purpose)
-    table.write.parquet(path)
-    return spark.read.schema(table.schema).parquet(path)
+__all__ = ["shuffle_partitions", "staged"]
 
 
 def shuffle_partitions(table: DataFrame) -> int:
