@@ -11,9 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from callgrid.llm import (
-    components, contamination, fingerprints, language, licenses, mixing, near_duplicates, quality,
+    contamination, fingerprints, language, licenses, mixing, near_duplicates, quality,
     shards, words,
 )
+from callgrid.operators import components
 from tests.llm.made_up import awkward_docs, no_docs, sentence
 
 
