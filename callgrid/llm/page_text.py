@@ -12,8 +12,6 @@ a frame.  Text outside such elements stays unless the neighbour shares it.
 from __future__ import annotations
 
 import re
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from os.path import commonprefix
@@ -37,8 +35,9 @@ FRAME = {"nav", "footer", "aside", "form", "button", "dialog", "menu", "head"}
 ARTICLE = {"article", "main"}
 WHOLE_PAGE = {"html", "body", "main"}
 # Class, id and role names of elements that hold something else.
+# Names such as has-sidebar or no-ads tell what stands beside an element, not what is in it.
 FRAME_NAME = re.compile(
-    r"(?:.*[-_])?(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|"
+    r"(?!(?:.*[-_])?(?:has|no|with|without)[-_])(?:.*[-_])?(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|"
     r"alert|sidebar|complementary|menu|navigation|nav|navbar|breadcrumbs?|masthead|footer|contentinfo|"
     r"comments?|disqus|replies|respond|share|sharing|social|related|recommended|newsletter|"
     r"subscribe|signup|login|popup|modal|overlay|pagination|pager)(?:[-_].*)?", re.IGNORECASE)
@@ -114,22 +113,34 @@ def text_blocks(html: str | None) -> list[tuple[str, bool]]:
 def common_lines(left: list[str], right: list[str]) -> set[int]:
     """Places in ``left`` of a longest common subsequence with ``right``.
 
-    Every repetition of a line is tried (Hunt-Szymanski), so the work grows with the
-    number of equal pairs of lines, which is small for lines that seldom repeat.
+    Equal lines at both ends are matched first.  For the rest, a number for each line of
+    ``left`` has a bit for each line of ``right``, which is 0 where the subsequence of all
+    lines so far grows; so repeated lines cost no more than others.
     """
-    places = defaultdict(list)
-    for place in reversed(range(len(right))):
-        places[right[place]].append(place)
-    ends, tails = [], []
-    for i, line in enumerate(left):
-        for place in places.get(line, ()):
-            length = bisect_left(ends, place)
-            ends[length:length + 1] = [place]
-            tails[length:length + 1] = [(i, tails[length - 1] if length else None)]
-    found, tail = set(), tails[-1] if tails else None
-    while tail is not None:
-        at, tail = tail
-        found.add(at)
+    most = min(len(left), len(right))
+    first = next((i for i in range(most) if left[i] != right[i]), most)
+    last = next((i for i in range(most - first) if left[-1 - i] != right[-1 - i]), most - first)
+    found = {*range(first), *range(len(left) - last, len(left))}
+    middle, other = left[first:len(left) - last], right[first:len(right) - last]
+    places = dict.fromkeys(middle, 0)
+    for place, line in enumerate(other):
+        if line in places:
+            places[line] |= 1 << place
+    every = (1 << len(other)) - 1
+    same, states = every, [every]
+    for line in middle:
+        met = same & places[line]
+        same = (same + met | same - met) & every
+        states.append(same)
+    row, column = len(middle), len(other)
+    while row and column:
+        if states[row] >> column - 1 & 1:
+            column -= 1
+        else:
+            row -= 1
+            if states[row] >> column - 1 & 1:
+                found.add(first + row)
+                column -= 1
     return found
 
 

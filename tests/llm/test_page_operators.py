@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import itertools
+import random
+import time
 
+import pytest
 from pyspark.sql import functions as F
 
 from callgrid.llm import page_text, warc
@@ -24,6 +28,32 @@ def test_common_lines_are_the_longest():
     assert page_text.common_lines(["Home", "A", "Home"], ["A", "Home"]) == {1, 2}
 
 
+def test_common_lines_against_all_subsequences():
+    draw = random.Random(4)
+    for _ in range(300):
+        left, right = ([draw.choice("abc") for _ in range(draw.randint(0, 7))] for _ in range(2))
+        found = sorted(page_text.common_lines(left, right))
+        rest = iter(right)
+        assert all(left[i] in rest for i in found)
+        subsequences = lambda lines: {k for n in range(len(lines) + 1) for k in itertools.combinations(lines, n)}
+        assert len(found) == max(map(len, subsequences(left) & subsequences(right)))
+
+
+def test_repeated_lines_take_little_time():
+    start = time.monotonic()
+    assert len(page_text.common_lines(["x"] * 50_000, ["y"] + ["x"] * 50_000)) == 50_000
+    # Of 3000 times yyx, each gives two lines for two of the left, or three for four: 7000
+    # lines fit into 8000, less one because the left begins with x.
+    assert len(page_text.common_lines(["x", "y"] * 4000, ["y", "y", "x"] * 3000)) == 6999
+    assert time.monotonic() - start < 10
+
+
+@pytest.mark.parametrize("name, kept", [("content has-sidebar", True), ("no-ads", True), ("content-with-comments", True),
+                                        ("sidebar", False), ("top-banner", False), ("comments-list", False)])
+def test_names_that_only_mention_a_frame(name, kept):
+    assert bool(page_text.text_blocks(f'<div class="{name}"><p>Story</p></div>')) == kept
+
+
 def test_lines_of_the_nearest_page_go(spark):
     frame = "<p>Our site</p>{}<p>Call us</p>"
     pages = [(1, "http://h/a/1", frame.format("<p>first</p>")), (2, "http://H/a/2", frame.format("<p>second</p>")),
