@@ -2,9 +2,10 @@
 
 Texts are cut into sentences and written in a normal form: lower case, with
 punctuation and line breaks as single spaces.  Sentences that speak of a licence
-get the identifier of the licence sentence they are, and ordered rules turn runs
-of identifiers into licences.  A run is used up by the first rule that fits, so
-whole licence texts come before the single sentences they contain.
+get the identifier of the licence sentence they are, or one for every licence that
+they name, and ordered rules turn runs of identifiers into licences.  A run is used
+up by the first rule that fits, so whole licence texts come before the single
+sentences they contain.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ CUES = ("licens", "licenc", "copyright", "permission", "redistribut", "warrant",
 HINTS = ("gpl", "creative commons", "cc by", "cc attribution", "cc0", "apache", "bsd", "mpl 2", "mpl2",
          "mpl v", "mplv", "is provided", "applicable law", "copy of the gnu")
 
-# Identifier and pattern (over the normal form) of each known licence sentence.
+# Identifier and pattern (over the normal form) of each sentence of a licence text.
 SENTENCES = [
     # Apache header
     ("apache-2-header", r"licensed under the apache license version 2(\.0)? the license"),
@@ -41,16 +42,39 @@ SENTENCES = [
     ("as-is", r"(software|work|program) is provided (by .{0,80})?as is"),
     ("no-liability", r"in no event shall .* be liable"),
     ("no-warranty", r"without any warranty|without warranties or conditions"),
-    # GNU headers
-    ("lgpl-3", r"gnu (lesser|library) general public license .*version 3|\blgpl ?v?3"),
-    ("lgpl-2.1", r"gnu (lesser|library) general public license .*version 2\.1|\blgpl ?v?2\.1"),
-    ("agpl-3", r"gnu affero general public license|\bagpl"),
-    ("gpl-3-later", r"gnu general public license .*version 3 .*any later version"),
-    ("gpl-2-later", r"gnu general public license .*version 2 .*any later version"),
-    ("gpl-3", r"gnu general public license .*version 3|\bgpl ?v?3"),
-    ("gpl-2", r"gnu general public license .*version 2|\bgpl ?v?2"),
     ("gnu-copy", r"should have received a copy of the gnu"),
-    # statements of one sentence
+]
+
+# Short name, full name and versions of the GNU licences.
+GNU = [("lgpl", "gnu (lesser|library) general public license", ("3", "2.1")),
+       ("agpl", "gnu affero general public license", ("3",)),
+       ("gpl", "gnu general public license", ("3", "2"))]
+UP_TO_VERSION = r" (?:(?!version ).){0,200}"
+
+
+def _gnu_names() -> list[tuple[str, str]]:
+    names = []
+    for short, full, versions in GNU:
+        for version in versions:
+            number = version.replace(".", r"\.") + r"(\.0)?"
+            stated = rf"{full}{UP_TO_VERSION}version {number}"
+            brief = rf"\b{short} ?(v|version )?{number}"
+            names.append((f"{short}-{version}-later",
+                          rf"{stated}{UP_TO_VERSION}any later version|{brief}(\+| or (any )?later)"))
+            names.append((f"{short}-{version}", rf"{stated}|{brief}( only)?"))
+    return names
+
+
+def _bare(name: str) -> str:
+    """A name that is also a common word, in a licence expression or beside a name found before."""
+    return (rf"(?<=license identifier ){name}\b|\b{name}(?= (?:and|or) <)"
+            rf"|(?<=> (?:license )?(?:and|or) ){name}\b")
+
+
+# Identifier and pattern of each licence name; a sentence may hold several.
+NAMES = [
+    *_gnu_names(),
+    ("agpl-3", r"gnu affero general public license|\bagpl"),
     *((f"cc-{kind}-{version}", rf"(\bcc|creative commons) {words} (license )?{version}")
       for kind, words in (("by", r"(by|attribution)"),
                           ("by-sa", r"(by|attribution) (sa|sharealike)"),
@@ -59,17 +83,20 @@ SENTENCES = [
                           ("by-nc-sa", r"(by|attribution) (nc|noncommercial) (sa|sharealike)"),
                           ("by-nc-nd", r"(by|attribution) (nc|noncommercial) (nd|noderivatives)"))
       for version in (r"2.0", r"3.0", r"4.0")),
-    ("cc0-1.0", r"\bcc0|creative commons zero"),
-    ("apache-2", r"apache license version 2|apache license 2|apache 2\.0"),
+    ("cc0-1.0", r"\bcc0( 1\.0)?|creative commons zero"),
+    ("apache-2", r"apache license (version |v)?2(\.0)?|apache 2\.0"),
     ("mit", r"\bmit license|license mit\b|licensed under (the )?mit\b"),
     ("bsd-3", r"bsd 3 clause|3 clause bsd|new bsd license"),
     ("bsd-2", r"bsd 2 clause|2 clause bsd|simplified bsd license"),
     ("isc", r"\bisc license"),
-    ("mpl-2", r"mozilla public license v(ersion|\.)? ?2|\bmpl ?v?2"),
+    ("mpl-2", r"mozilla public license v(ersion|\.)? ?2(\.0)?|\bmpl ?v?2(\.0)?"),
     ("unlicense", r"\bunlicense\b|released into the public domain"),
-    ("all-rights-reserved", r"all rights reserved"),
-    ("copyright-line", r"^copyright\b"),
+    ("mit", _bare("mit")), ("isc", _bare("isc")), ("mit", _bare("mit")),
 ]
+UNKNOWN = "unknown"
+# What a sentence without any of these is.
+OTHERWISE = [("all-rights-reserved", r"^[^<]*all rights reserved[^<]*$"),
+             ("copyright-line", r"^copyright\b[^<]*$"), (UNKNOWN, r"^[^<]*$")]
 
 # Licence and the run of sentence identifiers that states it, whole texts first.
 RULES = [
@@ -90,6 +117,9 @@ RULES = [
     ("GPL-2.0-or-later", ["gpl-2-later", "no-warranty", "gnu-copy"]),
     ("GPL-3.0-or-later", ["gpl-3-later"]),
     ("GPL-2.0-or-later", ["gpl-2-later"]),
+    ("LGPL-3.0-or-later", ["lgpl-3-later"]),
+    ("LGPL-2.1-or-later", ["lgpl-2.1-later"]),
+    ("AGPL-3.0-or-later", ["agpl-3-later"]),
     ("LGPL-3.0", ["lgpl-3"]),
     ("LGPL-2.1", ["lgpl-2.1"]),
     ("AGPL-3.0", ["agpl-3"]),
@@ -106,9 +136,8 @@ RULES = [
     ("MPL-2.0", ["mpl-2"]),
     ("CC0-1.0", ["cc0-1.0"]),
     ("Unlicense", ["unlicense"]),
-    *((name.upper(), [name]) for name, _ in SENTENCES if name.startswith("cc-")),
+    *((name.upper(), [name]) for name, _ in NAMES if name.startswith("cc-")),
 ]
-UNKNOWN = "unknown"
 
 
 def has_any(text: Column, parts: tuple[str, ...]) -> Column:
@@ -118,10 +147,10 @@ def has_any(text: Column, parts: tuple[str, ...]) -> Column:
 def license_sentences(text: Column) -> Column:
     """Sentences of a text that speak of a licence, in their normal form and order."""
     lowered = F.lower(text)
-    plain = F.regexp_replace(lowered, r"[^a-z0-9.;!?\n]+", " ")
+    plain = F.regexp_replace(lowered, r"[^a-z0-9.;!?+\n]+", " ")
     sentences = F.transform(F.split(plain, r"[.;!?]+(?=\s|$)|\n\s*\n"),
                             lambda s: F.trim(F.regexp_replace(s, r"[\s;!?]+", " ")))
-    known = "|".join(f"(?:{pattern})" for _, pattern in SENTENCES)
+    known = "|".join(f"(?:{pattern})" for _, pattern in SENTENCES + NAMES)
     none = F.array().cast("array<string>")
     # As an array's element, the flattened text is computed once and not for every part.
     flat = F.array(F.regexp_replace(lowered, r"[^a-z0-9.]+", " "))
@@ -130,12 +159,16 @@ def license_sentences(text: Column) -> Column:
     )).otherwise(none)
 
 
-def sentence_identifier(sentence: Column) -> Column:
-    """The known licence sentence that a sentence is, or ``unknown``."""
-    found = F
-    for name, pattern in SENTENCES:
-        found = found.when(F.regexp_like(sentence, F.lit(pattern)), F.lit(name))
-    return found.otherwise(F.lit(UNKNOWN))
+def sentence_identifiers(sentence: Column) -> Column:
+    """The known licence sentence that a sentence is, or the licences it names in their order.
+
+    ``unknown`` if it is none and names none.  What a pattern finds is replaced by its
+    identifier in angle brackets, so that no later pattern reads it again.
+    """
+    whole = [(name, f"^.*(?:{pattern}).*$") for name, pattern in SENTENCES]
+    marked = reduce(lambda text, known: F.regexp_replace(text, known[1], f"<{known[0]}>"),
+                    whole + NAMES + OTHERWISE, sentence)
+    return F.regexp_extract_all(marked, F.lit("<([^>]+)>"), 1)
 
 
 def matched_licenses(identifiers: Column) -> Column:
@@ -167,7 +200,7 @@ def scan_licenses(docs: DataFrame, text: str = "text",
     """
     kept = [c for c in keep if c not in ("licenses", "sentence_ids", "n_unknown")]
     sentences = F.coalesce(license_sentences(F.col(text)), F.array().cast("array<string>"))
-    named = docs.select(*kept, F.transform(sentences, sentence_identifier).alias("sentence_ids"))
+    named = docs.select(*kept, F.flatten(F.transform(sentences, sentence_identifiers)).alias("sentence_ids"))
     return named.select(
         *kept,
         F.when(F.size("sentence_ids") > 0, matched_licenses(F.col("sentence_ids")))
