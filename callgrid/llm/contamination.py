@@ -119,17 +119,49 @@ class _Lists:
         return self._keys
 
 
-def phrases_of(items: pd.DataFrame, length: int) -> dict[int, tuple[np.ndarray, np.ndarray]]:
-    """Every ``length`` consecutive words of the items, or all words of a shorter
-    one: by phrase length, the item number and the words of each phrase."""
-    found: dict[int, list] = {}
-    for number, text in enumerate(items["text"]):
-        words = word_hashes(text, ALNUM_WORD)
-        if len(words):
-            size = min(length, len(words))
-            windows = np.lib.stride_tricks.sliding_window_view(words, size)
-            found.setdefault(size, []).append((np.full(len(windows), number), windows))
-    return {size: tuple(map(np.concatenate, zip(*parts))) for size, parts in found.items()}
+def item_words(items: DataFrame, text: str, key: str, length: int, most: int) -> DataFrame:
+    """Hashed words of the items, a row for each: ``item_id`` and ``words``.
+
+    An item of more than ``most`` words has several rows, which share ``length`` - 1 words,
+    so that each of its phrases stands in one of them.  Items without words have none.
+    """
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for name, item_text in zip(batch["item_id"], batch["text"]):
+                words = word_hashes(item_text, ALNUM_WORD)
+                starts = range(0, max(len(words) - length, 0) + 1, most - length + 1) if len(words) else ()
+                yield pd.DataFrame({"item_id": [name] * len(starts),
+                                    "words": [words[s:s + most].tobytes() for s in starts]}, dtype=object)
+
+    rows = items.select(F.col(key).cast("string").alias("item_id"), F.col(text).alias("text"))
+    return rows.mapInPandas(cut, "item_id string, words binary")
+
+
+def in_portions(rows: DataFrame, most: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """The rows of ``item_words``, read in portions of at most ``most`` words: names, lengths and words."""
+    names, words, total = [], [], 0
+    for row in rows.toLocalIterator():
+        found = np.frombuffer(row["words"], np.uint64)
+        if names and total + len(found) > most:
+            yield np.array(names, object), np.array([len(w) for w in words]), np.concatenate(words)
+            names, words, total = [], [], 0
+        names.append(row["item_id"])
+        words.append(found)
+        total += len(found)
+    if names:
+        yield np.array(names, object), np.array([len(w) for w in words]), np.concatenate(words)
+
+
+def phrases_of(lengths: np.ndarray, length: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Every ``length`` consecutive words of items that follow each other, or all words of a
+    shorter item: by phrase length, the item and the first word of each phrase."""
+    begins = np.cumsum(lengths) - lengths
+    sizes = np.minimum(lengths, length)
+    for size in np.unique(sizes):
+        items = np.flatnonzero(sizes == size)
+        n = lengths[items] - size + 1
+        within = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+        yield int(size), np.repeat(items, n), np.repeat(begins[items], n) + within
 
 
 def _spans(item: np.ndarray, doc: np.ndarray, start: np.ndarray, size: int) -> pd.DataFrame:
@@ -145,50 +177,51 @@ def _spans(item: np.ndarray, doc: np.ndarray, start: np.ndarray, size: int) -> p
 
 
 def find_items(index: DataFrame, items: DataFrame, text: str = "text", key: str = "item_id",
-               length: int = 13, apart: int = 0, items_per_search: int = 20_000) -> DataFrame:
+               length: int = 13, apart: int = 0, words_per_search: int = 1 << 18) -> DataFrame:
     """Where phrases of the items stand in the indexed documents.
 
     A phrase is ``length`` consecutive words, or a whole shorter item.  Returns
     one row per unbroken stretch of an item's phrases: ``block`` and ``doc`` (the
     document's place in the block), ``item_id``, and word positions ``start`` and
     ``end`` (exclusive) in the block.  ``exact`` is false for matches found only
-    because words may stand ``apart`` positions from their place.  Items are sent
-    to the tasks ``items_per_search`` at a time.
+    because words may stand ``apart`` positions from their place.
+
+    The index is searched for ``words_per_search`` words of items at a time, eight bytes
+    each, which is all that is ever sent to the tasks.  Stretches of a longer item may overlap.
     """
-    rows = items.select(F.col(key).cast("string").alias("item_id"), F.col(text).alias("text"))
-    n = rows.count()
-    parts = -(-n // items_per_search) or 1
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    spark, found = index.sparkSession, None
-    for number in range(parts):
-        asked = rows.where(part == number).orderBy("item_id", "text").toPandas()
-        names = asked["item_id"].to_numpy(object)
-        shared = spark.sparkContext.broadcast((names, phrases_of(asked, length)))
+    spark = index.sparkSession
+    found = spark.createDataFrame([], MATCH_SCHEMA)
+    for portion in in_portions(item_words(items, text, key, length, words_per_search), words_per_search):
+        shared = spark.sparkContext.broadcast(portion)
 
         def search(batches: Iterator[pd.DataFrame], shared=shared) -> Iterator[pd.DataFrame]:
-            names, phrases = shared.value
+            names, lengths, words = shared.value
+            phrases = list(phrases_of(lengths, length))
             for batch in batches:
                 for _, row in batch.iterrows():
                     lists, ends = _Lists(row), np.asarray(row["ends"])
-                    for size, (item, words) in phrases.items():
-                        numbers = lists.numbers(words)
+                    numbers = lists.numbers(words)
+                    absent = np.append(0, np.cumsum(numbers < 0))
+                    for size, item, first in phrases:
+                        there = np.flatnonzero(absent[first + size] == absent[first])
+                        terms = numbers[first[there, None] + np.arange(size)]
                         for gap in {0, apart}:
-                            which, start = lists.starts(numbers, gap)
+                            which, start = lists.starts(terms, gap)
                             doc = np.searchsorted(ends, start, side="right")
                             whole = start + size <= ends[doc] if len(doc) else doc.astype(bool)
-                            spans = _spans(item[which[whole]], doc[whole], start[whole], size)
+                            spans = _spans(item[there[which[whole]]], doc[whole], start[whole], size)
                             yield pd.DataFrame({
                                 "block": row["block"], "doc": spans["doc"],
                                 "item_id": names[spans["item"]], "start": spans["start"],
                                 "end": spans["end"], "exact": gap == 0})
 
-        part_found = index.mapInPandas(search, MATCH_SCHEMA)
-        found = part_found if found is None else found.unionByName(part_found)
+        found = found.unionByName(staged(index.mapInPandas(search, MATCH_SCHEMA), "benchmark-matches"))
+        shared.unpersist()
     return found
 
 
 def contamination(docs: DataFrame, items: DataFrame, text: str = "text", key: str = "doc_id",
-                  length: int = 13, least_percent: int = 5) -> DataFrame:
+                  length: int = 13, least_percent: int = 5, words_per_search: int = 1 << 18) -> DataFrame:
     """Per document: how much of it stands in benchmark items.
 
     Returns the key, ``n_words``, ``n_hit`` (words inside an occurrence of an
@@ -198,7 +231,7 @@ def contamination(docs: DataFrame, items: DataFrame, text: str = "text", key: st
     documents of their own.
     """
     index = build_index(docs, text, key)
-    spans = staged(find_items(index, items, length=length).where("exact"), "benchmark-matches")
+    spans = find_items(index, items, length=length, words_per_search=words_per_search).where("exact")
     before = Window.partitionBy("block", "doc").orderBy("start", "end").rowsBetween(
         Window.unboundedPreceding, -1)
     covered = F.greatest(F.col("start"), F.coalesce(F.max("end").over(before), F.lit(0)))

@@ -61,6 +61,28 @@ def test_licenses_named_without_further_words(spark):
     assert licenses.scan_licenses(docs).first().sentence_ids == ["unless-required", "as-is", "gnu-copy"]
 
 
+def test_several_licenses_in_a_sentence(spark):
+    # Licence statements written for the test.
+    texts = {
+        "Apache License, Version 2.0 or MIT license": ["apache-2", "mit"],
+        "Under MIT and GPL v2.": ["mit", "gpl-2"],
+        "GNU General Public License version 2 or the Apache License, version 2.0": ["gpl-2", "apache-2"],
+        "SPDX-License-Identifier: MIT": ["mit"],
+        "# SPDX-License-Identifier: (ISC OR MIT)\nimport os": ["isc", "mit"],
+        "SPDX-License-Identifier: GPL-3.0-or-later": ["gpl-3-later"],
+        "SPDX-License-Identifier: LGPL-2.1-only AND BSD-3-Clause": ["lgpl-2.1", "bsd-3"],
+        "GPLv2+": ["gpl-2-later"],
+        "GPL v2, mit einer Ausnahme": ["gpl-2"],
+        "Copyright 2020 A, all rights reserved": ["all-rights-reserved"],
+        "GNU Lesser General Public License as published by the foundation, either version 3 of the License, or "
+        "(at your option) any later version": ["lgpl-3-later"]}
+    docs = spark.createDataFrame([(t, t) for t in texts], "doc_id string, text string")
+    found = {r.doc_id: r for r in licenses.scan_licenses(docs).collect()}
+    assert {t: r.sentence_ids for t, r in found.items()} == texts
+    assert set(found["# SPDX-License-Identifier: (ISC OR MIT)\nimport os"].licenses) == {"ISC", "MIT"}
+    assert found["SPDX-License-Identifier: GPL-3.0-or-later"].licenses == ["GPL-3.0-or-later"]
+
+
 def test_language_held_out(spark):
     letters = {"aa": "abcde", "bb": "defgh"}
     rows = [(i, sentence(i, 12, chars), lang) for i in range(40) for lang, chars in letters.items()]
@@ -129,6 +151,21 @@ def test_contamination_against_scanning(spark):
         4: (209, 6, ["2"], False), 5: (50, 0, [], False)}
 
 
+def test_long_items_are_searched_in_portions(spark):
+    # A long item, in several portions of its own, among short ones.
+    items = spark.createDataFrame([(i, sentence(i, n)) for i, n in enumerate((5, 400, 30, 13, 29))],
+                                  "item_id long, text string")
+    long = sentence(1, 400).split()
+    docs = spark.createDataFrame([(1, "x " + " ".join(long[7:390])), (2, " ".join(long[20:33])), (3, sentence(0, 5)),
+                                  (4, " ".join([*long[100:150], "y", sentence(4, 29)]))], "doc_id long, text string")
+    whole, cut = (sorted(contamination.contamination(docs, items, words_per_search=most).collect())
+                  for most in (1 << 18, 40))
+    assert whole == cut
+    assert [(r.n_hit, r.item_ids) for r in cut] == [(383, ["1"]), (13, ["1"]), (5, ["0"]), (79, ["1", "4"])]
+    assert max(len(words) for _, _, words in contamination.in_portions(
+        contamination.item_words(items, "text", "item_id", 13, 40), 40)) <= 40
+
+
 def test_words_near_their_place(spark):
     docs = spark.createDataFrame([(1, "a b x c d"), (2, "a b c d"), (3, "d c b a a a")],
                                  "doc_id long, text string")
