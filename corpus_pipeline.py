@@ -16,15 +16,12 @@ from callgrid.sources.exports import keep_rows
 from callgrid.sources.tables import read_table
 
 N_SHARDS = 40
-ROW = "pipeline_row"
+# Stages that compare documents know them by their text: ids may repeat or be null.
+TEXT = "pipeline_text"
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """The documents with a number for each row, in a written table, so that it stays the same.
-
-    Stages that compare documents remove rows by this number: ids may repeat or be null.
-    """
-    return staged(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+def with_text_number(docs: DataFrame) -> DataFrame:
+    return docs.withColumn(TEXT, F.xxhash64("text"))
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
@@ -42,17 +39,26 @@ def identify_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Keeps one document of each group with nearly equal wording."""
-    rows = numbered(docs)
-    repeats = near_duplicates.near_duplicates(rows, key=ROW).where(~F.col("kept")).select(ROW)
-    return rows.join(repeats, ROW, "left_anti").select(*docs.columns)
+    """Keeps one document of each group with nearly equal wording.
+
+    Of equal texts that is the one with the smallest ``doc_id``.  Documents without words stay.
+    """
+    rows = with_text_number(docs)
+    texts = staged(near_duplicates.near_duplicates(rows, key=TEXT).groupBy(TEXT).agg(
+        F.bool_and("kept").alias("kept"),
+        ((F.max("n_shingles") > 0) & (F.count(F.lit(1)) > 1)).alias("repeated")), "judged-texts")
+    single = rows.join(texts.where("repeated or not kept"), TEXT, "left_anti").select(*docs.columns)
+    first = F.min_by(F.struct(*docs.columns), F.struct(F.col("doc_id").isNull(), "doc_id"))
+    repeated = (rows.join(texts.where("repeated and kept"), TEXT, "left_semi")
+                .groupBy(TEXT).agg(first.alias("doc")).select("doc.*"))
+    return single.unionByName(repeated)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drops documents that quote benchmark items at length."""
-    rows = numbered(docs)
-    found = contamination.contamination(rows, read_table(spark, table_dir, "benchmark"), key=ROW)
-    return rows.join(found.where("contaminated").select(ROW), ROW, "left_anti").select(*docs.columns)
+    rows = with_text_number(docs)
+    found = contamination.contamination(rows, read_table(spark, table_dir, "benchmark"), key=TEXT)
+    return rows.join(found.where("contaminated").select(TEXT), TEXT, "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
