@@ -90,9 +90,10 @@ def file_call_reports(spark: SparkSession, path) -> DataFrame:
     Columns ``report``, ``position``, ``label`` and ``n``: the number of lines, the ten
     busiest minutes and the calls per weekday.  A compressed file is read by one
     task; ``spark.callgrid.parseTasks`` spreads its lines before they are parsed.
+    Lines set apart keep the path of their file, and numbers that rise within it.
     """
     lines = files.read_lines(spark, path).select(
-        F.lit(None).cast("string").alias("file_name"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
     report = run_text_call_reports(lines, fresh_dir(spark, "file-call-reports"))
     weekdays = spark.read.parquet(report.outputs["calls_per_weekday"])
