@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, functions as F
 
-from callgrid.llm.sampling import label_counts, sample_per_label
+from callgrid.llm.sampling import label_counts
 
 UNDETERMINED = "und"
 BUCKETS = 1 << 16
@@ -67,9 +67,8 @@ def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"label": label, "bucket": used, "n": counts[used]})
 
 
-def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str = "doc_id",
-        docs_per_language: int = 4000, smoothing: float = 0.5) -> LanguageModel:
-    """Learn from about ``docs_per_language`` rows of each language.
+def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", smoothing: float = 0.5) -> LanguageModel:
+    """Learn from every row that has a language.
 
     Rows without a language are left out.  Without any labelled row the model
     knows no language and calls every text undetermined.
@@ -77,8 +76,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", key: str =
     languages = label_counts(labelled, lang)
     if not languages:
         return LanguageModel((), np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
-    sample = sample_per_label(labelled, lang, key, languages, docs_per_language)
-    counted = (sample.select(F.col(text).alias("text"), F.col(lang).alias("label"))
+    counted = (labelled.where(F.col(lang).isNotNull()).select(F.col(text).alias("text"), F.col(lang).alias("label"))
                .mapInPandas(_count, "label string, bucket long, n long")
                .groupBy("label", "bucket").agg(F.sum("n").alias("n")).toPandas())
     counts = np.full((BUCKETS, len(languages)), smoothing)

@@ -2,21 +2,24 @@
 
 A good text is preferred to a bad one with probability ``sigmoid(s_good -
 s_bad)``, where ``s`` is a weighted sum of features of the text alone.  The
-weights minimise the logistic loss over pairs of labelled texts; the cut between
-good and bad is a quantile of the scores of the labelled texts.
+weights minimise the logistic loss over pairs of labelled texts, in which each of
+them takes part; the cut between good and bad is a quantile of the scores of all
+labelled texts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, functions as F
+from pyspark.sql.types import BinaryType
 
-from callgrid.llm.sampling import label_counts, sample_per_label
+from callgrid.llm.sampling import label_counts
+from callgrid.llm.staging import staged
 
 CHUNK = 1 << 20
 # Kinds of characters: letters by case, digits, the two kinds of white space,
@@ -24,6 +27,8 @@ CHUNK = 1 << 20
 KINDS = ("upper", "lower", "digit", "space", "newline", ".,;:", "!?", "'\"-()", "#%&*$@=+",
          "<>{}[]|\\/_^~`", "other")
 N_FEATURES = len(KINDS) ** 2 + 5
+# Texts of the more frequent label in a group, and the least of the other one, on average.
+GROUP, LEAST_OF_LABEL = 64, 16
 
 
 @dataclass(frozen=True)
@@ -65,61 +70,116 @@ def text_features(text: str | None) -> np.ndarray:
     shape = [len(set(words)) / (len(words) or 1), len(set(lines)) / len(lines),
              np.log1p(len(text) / (len(words) or 1)), np.log1p(len(words) / len(lines)),
              np.log1p(len(words)) / 10]
-    return np.concatenate((np.sqrt(pairs / max(1, pairs.sum())), shape))
+    return np.concatenate((np.sqrt(pairs / max(1, pairs.sum())), shape)).astype(np.float32)
 
 
-def _features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        yield pd.DataFrame({"label": batch["label"],
-                            "features": [text_features(t) for t in batch["text"]]})
+@F.pandas_udf(BinaryType())
+def packed_features(texts: pd.Series) -> pd.Series:
+    return pd.Series([text_features(t).tobytes() for t in texts], dtype=object)
 
 
-def fit_pairs(good: np.ndarray, bad: np.ndarray, n_pairs: int, ridge: float,
-              seed: int) -> np.ndarray:
-    """Weights that minimise the logistic loss on feature differences (Newton steps)."""
-    draw = np.random.default_rng(seed)
-    pairs = good[draw.integers(len(good), size=n_pairs)] - bad[draw.integers(len(bad), size=n_pairs)]
-    weights = np.zeros(pairs.shape[1])
+def unpacked(features: Iterable[bytes]) -> np.ndarray:
+    """One row of features for each text."""
+    return np.frombuffer(b"".join(features), np.float32).reshape(-1, N_FEATURES).astype(float)
+
+
+def text_groups(known: DataFrame, key: str, counts: dict) -> DataFrame:
+    """All labelled texts dealt into small groups: the features of the ``good`` and of the ``bad`` ones.
+
+    Texts of the rarer label stand in several groups where there would otherwise be too few of them.
+    """
+    n_groups = -(-max(counts.values()) // GROUP)
+    copies = {k: min(n_groups, -(-LEAST_OF_LABEL * n_groups // n)) for k, n in counts.items()}
+    first = F.pmod(F.xxhash64(key), F.lit(n_groups))
+    more = F.sequence(F.lit(0), F.when(F.col("label") == 1, copies[1]).otherwise(copies[0]) - 1)
+    dealt = known.select("label", "features", F.explode(F.transform(more, lambda i: (first + i) % n_groups)).alias("group"))
+    return dealt.groupBy("group").agg(
+        F.collect_list(F.when(F.col("label") == 1, F.col("features"))).alias("good"),
+        F.collect_list(F.when(F.col("label") == 0, F.col("features"))).alias("bad"))
+
+
+def _slopes(weights: np.ndarray):
+    """Number of pairs, slope and curvature of their logistic loss, summed over the groups of a task."""
+    def slopes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n_pairs, slope, curve = 0, np.zeros(N_FEATURES), np.zeros((N_FEATURES, N_FEATURES))
+        for batch in batches:
+            for good, bad in zip(map(unpacked, batch["good"]), map(unpacked, batch["bad"])):
+                ahead = (good @ weights)[:, None] - bad @ weights
+                lost = 1 / (1 + np.exp(np.clip(ahead, -30, 30)))
+                unsure = lost * (1 - lost)
+                n_pairs += lost.size
+                slope += bad.T @ lost.sum(0) - good.T @ lost.sum(1)
+                mixed = good.T @ unsure @ bad
+                curve += (good.T * unsure.sum(1)) @ good + (bad.T * unsure.sum(0)) @ bad - mixed - mixed.T
+        sums = np.concatenate(([n_pairs], slope, curve.ravel()))
+        yield pd.DataFrame({"place": np.arange(len(sums)), "value": sums})
+    return slopes
+
+
+def fit_pairs(groups: DataFrame, ridge: float) -> np.ndarray:
+    """Weights that minimise the logistic loss over all pairs of a good and a bad text of a group.
+
+    Each Newton step is one pass over the groups, of which only sums reach the driver.
+    """
+    weights = np.zeros(N_FEATURES)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(pairs @ weights, -30, 30)))
-        slope = ridge * weights - pairs.T @ lost / n_pairs
-        curve = (pairs * (lost * (1 - lost))[:, None]).T @ pairs / n_pairs
-        step = np.linalg.solve(curve + ridge * np.eye(len(weights)), slope)
+        sums = (groups.mapInPandas(_slopes(weights), "place long, value double")
+                .groupBy("place").agg(F.sum("value").alias("value")).toPandas()
+                .sort_values("place")["value"].to_numpy())
+        slope, curve = np.split(sums[1:] / max(1, sums[0]), [N_FEATURES])
+        curve = curve.reshape(N_FEATURES, N_FEATURES) + ridge * np.eye(N_FEATURES)
+        step = np.linalg.solve(curve, slope + ridge * weights)
         weights -= step
         if np.abs(step).max() < 1e-6:
             break
     return weights
 
 
+def cut_above(scores: DataFrame, n: int, bins: int = 1 << 12) -> float:
+    """A number halfway between the ``n`` lowest scores (column ``raw``) and all others.
+
+    Scores are counted in ever narrower bins, so no task has to hold or sort all of them.
+    """
+    low, high = scores.agg(F.min("raw"), F.max("raw")).first()
+    below = 0
+    for _ in range(3):
+        width = (high - low) / bins
+        if not width:
+            break
+        place = F.floor((F.col("raw") - low) / width)
+        counted = scores.where((F.col("raw") >= low) & (F.col("raw") <= high)).groupBy(place.alias("bin")).count()
+        for row in sorted(counted.collect()):
+            if below + row["count"] > n:
+                low, high = low + row["bin"] * width, low + (row["bin"] + 1) * width
+                break
+            below += row["count"]
+    under, over = scores.agg(F.max(F.when(F.col("raw") < low, F.col("raw"))),
+                             F.min(F.when(F.col("raw") >= low, F.col("raw")))).first()
+    return over if under is None else (under + over) / 2
+
+
 def fit(docs: DataFrame, labels: DataFrame, text: str = "text", label: str = "quality",
-        key: str = "doc_id", docs_per_label: int = 4000, n_pairs: int = 20_000,
-        ridge: float = 1e-4, seed: int = 7) -> QualityModel:
-    """Learn from about ``docs_per_label`` texts each of label 1 and label 0.
+        key: str = "doc_id", ridge: float = 1e-4) -> QualityModel:
+    """Learn from every text with label 1 or label 0.
 
     The cut is the quantile of the scores below which as large a share of the
     labelled texts lies as has label 0.  Other labels are left out.  With only
     one of the two labels every text scores 0.5.
     """
-    counts = {k: n for k, n in label_counts(labels, label).items() if k in (0, 1)}
+    wanted = labels.where(F.col(label).isin(0, 1)).select(key, F.col(label).cast("int").alias("label"))
+    # Features are joined, not texts: they are small, however long a text is.
+    known = staged(docs.select(key, packed_features(text).alias("features")).join(wanted, key), "labelled-features")
+    counts = label_counts(known, "label")
     if len(counts) < 2:
         return QualityModel(np.zeros(N_FEATURES), 0.0)
-    # The sample is bounded, so it can go to every task that reads texts.
-    sample = sample_per_label(labels, label, key, counts, docs_per_label)
-    sample = sample.select(key, F.col(label).cast("int").alias("label_to_learn"))
-    rows = (docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key)
-            .select("text", F.col("label_to_learn").alias("label"))
-            .mapInPandas(_features, "label int, features array<double>").toPandas())
-    features, labels = np.stack(rows["features"].to_list()), rows["label"].to_numpy()
-    good, bad = features[labels == 1], features[labels == 0]
-    if not len(good) or not len(bad):
-        return QualityModel(np.zeros(N_FEATURES), 0.0)
-    weights = fit_pairs(good, bad, n_pairs, ridge, seed)
-    scores = features @ weights
-    order = np.argsort(scores, kind="stable")
-    share = np.where(labels == 1, counts[1] / len(good), counts[0] / len(bad))[order]
-    at = int(np.searchsorted(np.cumsum(share), counts[0]))
-    cut = scores[order[max(0, at - 1):at + 2]].mean()
-    return QualityModel(weights, float(cut))
+    weights = fit_pairs(staged(text_groups(known, key, counts), "text-groups"), ridge)
+
+    @F.pandas_udf("double")
+    def raw_score(features: pd.Series) -> pd.Series:
+        return pd.Series(unpacked(features) @ weights)
+
+    scores = staged(known.select(raw_score("features").alias("raw")), "raw-scores")
+    return QualityModel(weights, cut_above(scores, counts[0]))
 
 
 def score_quality(docs: DataFrame, model: QualityModel, text: str = "text",

@@ -1,4 +1,4 @@
-"""Bounded, repeatable samples of labelled rows for fitting models."""
+"""Which labelled rows models learn from, and how many there are."""
 
 from __future__ import annotations
 
@@ -15,17 +15,3 @@ def label_counts(labelled: DataFrame, label: str) -> dict:
     """Rows per label: one entry per class, however many rows there are."""
     rows = labelled.where(F.col(label).isNotNull()).groupBy(label).count().collect()
     return dict(sorted((r[0], r[1]) for r in rows))
-
-
-def sample_per_label(labelled: DataFrame, label: str, key: str, counts: dict,
-                     bound: int) -> DataFrame:
-    """About ``bound`` rows of each label, all where there are fewer.
-
-    A row is chosen by a hash of its key alone, so the sample is the same on
-    every run and cluster.
-    """
-    draw = F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1 << 30)) / float(1 << 30)
-    keep = F.lit(False)
-    for value, n in counts.items():
-        keep = keep | ((F.col(label) == F.lit(value)) & (draw < min(1.0, bound / n)))
-    return labelled.where(keep)

@@ -101,6 +101,17 @@ def test_quality_held_out(spark):
         assert (row.score >= 0.5) == (row.doc_id % 2 == 1)
 
 
+def test_models_learn_from_every_labelled_text(spark):
+    # Random strings made up for the test: labels that can't be learnt, and hardly two equal scores.
+    docs = spark.range(12_000).select(F.col("id").alias("doc_id"), F.concat_ws(
+        " ", *(F.base64(F.unhex(F.sha2(F.concat("id", F.lit(f"-{i}")), 256))) for i in range(3))).alias("text"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality"))
+    scored = quality.score_quality(docs, quality.fit(docs, labels))
+    assert scored.where("score >= 0.5").count() == 9000
+    weights = language.fit(docs.select(F.lit("aaa").alias("text"), F.lit("xx").alias("lang"))).weights
+    assert round(float(np.exp(weights.max() - weights.min()))) == pytest.approx((12_000 + 0.5) / 0.5, rel=1e-4)
+
+
 def test_components_of_a_long_path(spark):
     path = list(range(30))
     random.Random(0).shuffle(path)
