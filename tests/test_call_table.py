@@ -72,6 +72,18 @@ def test_a_load_that_fails_leaves_the_table_and_can_be_repeated(spark, tmp_path,
     assert sum(r.n_logged for r in table.calls().collect()) == 6
 
 
+def test_a_load_does_not_hold_its_records_in_memory(spark, tmp_path, monkeypatch):
+    def fails(*args):
+        raise MemoryError
+
+    lines = lines_of(spark, 1, 2)
+    for name in ("persist", "cache"):
+        monkeypatch.setattr(type(lines), name, fails)
+    table = call_table.CallTable(spark, str(tmp_path / "calls"))
+    assert len(table.add(lines)) == 2
+    assert [r.line for r in table.rejected().collect()] == ["2025-03-02 08:00:00,,NORTH,IN"]
+
+
 def at(hour: int, minute: int = 0) -> dt.datetime:
     return dt.datetime(2025, 3, 1, hour, minute)
 
