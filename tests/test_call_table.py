@@ -5,9 +5,10 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from callgrid.operators import spans
-from callgrid.plans import call_table, forecast
+from callgrid.plans import call_table, calls, forecast
 from tests.conftest import data_dir
 from tests.samples import CALL_LINES_SCHEMA
 
@@ -84,6 +85,18 @@ def test_a_load_does_not_hold_its_records_in_memory(spark, tmp_path, monkeypatch
     assert [r.line for r in table.rejected().collect()] == ["2025-03-02 08:00:00,,NORTH,IN"]
 
 
+def test_copies_far_apart_are_counted_in_several_tasks(spark, tmp_path):
+    # Calls made up for the test: one stands three times in its file, 100,000 lines apart.
+    source = F.when(F.col("id") % 100_000 == 5, "COPY").otherwise(F.col("id").cast("string"))
+    lines = spark.range(0, 300_000, 1, 1).select(
+        F.lit("exports/2025-03-01/switch-001-001.csv").alias("file_name"), F.lit("2025-03-02").cast("timestamp_ntz").alias("landed_at"),
+        F.col("id").cast("int").alias("line_no"), F.concat(F.lit("2025-03-01 10:00:00,2025-03-01 10:01:00,"), source).alias("line"))
+    lines.write.parquet(str(tmp_path / "call_lines.parquet"))
+    found = calls.duplicate_call_lines(spark, str(tmp_path))
+    assert [(r.line[40:], r.n_copies, r.first_line_no) for r in found.collect()] == [("COPY", 3, 5)]
+    assert found.rdd.getNumPartitions() == 3
+
+
 def at(hour: int, minute: int = 0) -> dt.datetime:
     return dt.datetime(2025, 3, 1, hour, minute)
 
