@@ -33,7 +33,7 @@ CHUNK = 1 << 16
 TABLE_ROUNDS = 1
 # Counters for how many sets have a shingle; shingles may share one.
 COUNTERS = 1 << 20
-# Heads of a key in one round: four times as many as in the round before, up to this many.
+# Heads of a key in one round: sixteen times as many as in the round before, up to this many.
 MOST_HEADS = 256
 
 
@@ -168,7 +168,7 @@ def linked(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
         named = (members.join(groups.withColumnRenamed("node", "id"), "id", "left")
                  .withColumn("component", F.coalesce("component", "id")).withColumn("spare", spare))
         order = F.col("id") if turn < TABLE_ROUNDS else F.col("n")
-        bucket = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(min(4 ** turn, MOST_HEADS)))
+        bucket = F.pmod(F.xxhash64("component", F.lit(turn)), F.lit(min(16 ** turn, MOST_HEADS)))
         heads = (named.groupBy("table_key", bucket.alias("bucket")).agg(
             F.min(F.struct(order.alias("order"), "id", "n", "rest", "spare", "component")).alias("head"),
             F.min("component").alias("low"), F.max("component").alias("high"),
@@ -215,7 +215,8 @@ def near_duplicates(docs: DataFrame, text: str = "text", key: str = "doc_id", si
     classes = staged(rows.where("n > 0 and id is not null").groupBy("same").agg(
         F.min("id").alias("id"), F.first("n").alias("n"), F.first("keys").alias("keys")), "sets")
     members = staged(table_members(classes), "table-members")
-    sets = staged(docs.join(members.select("id").distinct(), "id", "left_semi")
+    # Once for all copies of a text under one id, or each would be compared with each.
+    sets = staged(docs.join(members.select("id").distinct(), "id", "left_semi").distinct()
                   .mapInPandas(_sets(size), "id long, members binary"), "shingle-sets")
     groups = linked(members, sets, percent)
     named = (classes.select("same", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")

@@ -14,6 +14,7 @@ from callgrid.llm import (
     contamination, fingerprints, language, licenses, mixing, near_duplicates, quality,
     shards, words,
 )
+from callgrid.llm.staging import staged
 from callgrid.operators import components
 from tests.llm.made_up import awkward_docs, no_docs, sentence
 
@@ -140,6 +141,21 @@ def test_near_duplicates_against_all_pairs(spark):
                for r in found)
 
 
+def test_copies_under_one_id_are_compared_once(spark, monkeypatch):
+    tables = {}
+
+    def noted(table, name):
+        tables[name] = staged(table, name)
+        return tables[name]
+
+    monkeypatch.setattr(near_duplicates, "staged", noted)
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text)] * 20 + [(2, text + " end")] * 20, "doc_id long, text string")
+    found = near_duplicates.near_duplicates(docs.repartition(4)).collect()
+    assert [r.component_id for r in found] == [1] * 40
+    assert tables["shingle-sets"].count() == 2
+
+
 def test_near_duplicates_behind_a_shared_notice(spark):
     notice = sentence(5000, 100)
     rows = [(i, f"{notice} {sentence(i, 20)}") for i in range(1, 1201)]
